@@ -34,6 +34,12 @@ def assign_positions(df: DataFrame, order_cols: list[str], out_col: str = "posit
     Costs one quantile sketch pass and one counting pass over ``df``; cache
     ``df`` first when it is expensive to recompute.
     """
+    return positions_and_total(df, order_cols, out_col, n_buckets)[0]
+
+
+def positions_and_total(df: DataFrame, order_cols: list[str], out_col: str = "position",
+                        n_buckets: int | None = None) -> tuple[DataFrame, int]:
+    """``assign_positions`` plus the total row count, which the bucket counts give for free."""
     spark = df.sparkSession
     if n_buckets is None:
         n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -61,9 +67,10 @@ def assign_positions(df: DataFrame, order_cols: list[str], out_col: str = "posit
     else:
         offset = F.lit(0).cast("bigint")
     w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    return (bucketed.withColumn(_LOCAL, F.row_number().over(w))
-            .withColumn(out_col, (offset + F.col(_LOCAL)).cast("bigint"))
-            .drop(_BUCKET, _LOCAL, "_order_key"))
+    out = (bucketed.withColumn(_LOCAL, F.row_number().over(w))
+           .withColumn(out_col, (offset + F.col(_LOCAL)).cast("bigint"))
+           .drop(_BUCKET, _LOCAL, "_order_key"))
+    return out, running
 
 
 def batch_numbers(position: Column | str, size: int) -> Column:
