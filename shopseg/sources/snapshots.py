@@ -37,7 +37,7 @@ def write_snapshot_csv(rows: DataFrame, path: str) -> bool:
 def read_snapshot_csv(spark: SparkSession, path: str, extra_schema=None) -> DataFrame:
     """Read a snapshot CSV set back with the record types (columns bound by header name)."""
     schema = extra_schema if extra_schema is not None else RECORD_SCHEMA
-    opts = dict(SNAPSHOT_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST")
+    opts = dict(SNAPSHOT_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST", emptyValue="")
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
