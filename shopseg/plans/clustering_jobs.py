@@ -16,6 +16,7 @@ from shopseg.operators.training import train_segments
 from shopseg.plans.log_jobs import STANDARDIZE_FEATURES_SQL, prepared_features, snapshot_rows
 from shopseg.plans.model_jobs import cluster_stats_documents
 from shopseg.schema import TRAINING_FEATURES, require_columns
+from shopseg.session import scratch_path
 from shopseg.sources.models import SavedModel, model_rows, save_model_table, write_json_documents
 from shopseg.sources.tables import LISTING_RECORDS, read_table
 
@@ -158,31 +159,53 @@ def train_snapshot(log: DataFrame, p: int | None = None, k: int = 3, seed: int =
     return profile.select(*PROFILE_COLUMNS)
 
 
-def train_snapshot_segments(spark: SparkSession, tables_dir: str, p: int | None = None) -> DataFrame:
-    """One snapshot (first ``p`` rows, default all) trained into three profiled segments."""
-    return train_snapshot(records(spark, tables_dir), p)
+def train_snapshot_segments(spark: SparkSession, tables_dir: str, p: int | None = None,
+                            folder: str | None = None, overwrite: bool = False) -> DataFrame:
+    """One snapshot (first ``p`` rows, default all) trained into three profiled segments, model and profile saved."""
+    folder = folder or scratch_path(spark, "snapshot-model")
+    return train_snapshot(records(spark, tables_dir), p, model_path=os.path.join(folder, "model"),
+                          profile_path=os.path.join(folder, "profile"), overwrite=overwrite)
 
 
-def train_grouped_snapshots(snaps: DataFrame, id_col: str, k: int = 3, seed: int = 42,
-                            max_rounds: int = 20) -> tuple[DataFrame, list[tuple[str, str]]]:
+def train_grouped_snapshots(snaps: DataFrame, id_col: str, k: int = 3, seed: int = 42, max_rounds: int = 20,
+                            folder: str | None = None) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Train every snapshot separately in one grouped fit; each uses its own means, scaler and centres.
 
     A snapshot whose feature has no value at all cannot be imputed: it gets a
-    failed status and the others go on.
+    failed status and the others go on. With ``folder``, each snapshot's model
+    rows go to ``folder/models`` and its JSON profile to ``folder/profiles``
+    (one folder per snapshot), and the statuses to ``folder/status``.
     """
+    spark = snaps.sparkSession
     failed = prep.groups_missing_a_feature(snaps, "snapshot", FEATURES)
     status = [(s, "failed: a feature has no value to impute with") for s in failed]
     ok = snaps.where(~F.col("snapshot").isin(failed)) if failed else snaps
     prepared = prep.filter_valid_discount(prep.impute_means_by_group(ok, "snapshot", FEATURES))
-    profile, _ = train_segments(prepared, [id_col], FEATURES, group_cols=["snapshot"], k=k, seed=seed,
-                                max_rounds=max_rounds)
+    profile, fit = train_segments(prepared, [id_col], FEATURES, group_cols=["snapshot"], k=k, seed=seed,
+                                  max_rounds=max_rounds)
+    profile = profile.checkpoint(eager=True)
+    trained = [r[0] for r in profile.select("snapshot").distinct().collect()]
+    status += [(s, "trained") for s in trained]
+    if folder:
+        models = (fit.centres.join(F.broadcast(fit.scaler), "snapshot")
+                  .select(F.col("snapshot").alias("model_name"), F.col("cluster").cast("int"),
+                          F.array(*[F.lit(c) for c in FEATURES]).alias("features"), "scaler_mean",
+                          F.transform("scaler_std", lambda x: F.coalesce(x, F.lit(0.0))).alias("scaler_std"),
+                          "centre", F.lit(k).alias("k"), F.lit(seed).cast("bigint").alias("seed"),
+                          F.lit(max_rounds).alias("max_iter"), F.lit(1e-4).alias("tol"),
+                          F.current_timestamp().alias("trained_at")))
+        models.write.mode("overwrite").partitionBy("model_name").parquet(os.path.join(folder, "models"))
+        docs = cluster_stats_documents(profile.withColumnRenamed("snapshot", "model_name"))
+        write_json_documents(docs, "model_name", "stats_json", os.path.join(folder, "profiles"))
+        spark.createDataFrame(status, "snapshot string, status string").write.mode("overwrite").parquet(
+            os.path.join(folder, "status"))
     return profile.select("snapshot", *PROFILE_COLUMNS), status
 
 
-def train_progressive_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_progressive_segments(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Separate three-segment models for the small, medium and full snapshots of the log."""
     snaps = snapshot_rows(records(spark, tables_dir).select("arrival_seq", *FEATURES)).drop("position")
-    profile, _ = train_grouped_snapshots(snaps, "arrival_seq")
+    profile, _ = train_grouped_snapshots(snaps, "arrival_seq", folder=folder or scratch_path(spark, "progressive"))
     return profile
 
 
@@ -201,7 +224,7 @@ def train_on_milestones(spark: SparkSession, tables_dir: str, expected: int | No
     for p in parts[1:]:
         snaps = snaps.unionByName(p)
     snaps = snaps.withColumn("rating_count", F.col("rating_count").cast("double"))
-    profile, _ = train_grouped_snapshots(snaps, "seq")
+    profile, _ = train_grouped_snapshots(snaps, "seq", folder=os.path.join(os.path.dirname(paths.log), "models"))
     return profile
 
 

@@ -86,10 +86,10 @@ def cluster_stats_documents(profile: DataFrame, group_col: str = "model_name") -
 
 
 def export_cluster_stats(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Each saved model's segment profile as one JSON document; written one file per model when ``folder`` is given."""
-    docs = cluster_stats_documents(profile_saved_model_clusters(spark, tables_dir))
-    if folder:
-        write_json_documents(docs, "model_name", "stats_json", folder)
+    """Each saved model's segment profile as one JSON document, also written one file per model under ``folder``."""
+    from shopseg.session import scratch_path
+    docs = cluster_stats_documents(profile_saved_model_clusters(spark, tables_dir)).checkpoint(eager=True)
+    write_json_documents(docs, "model_name", "stats_json", folder or scratch_path(spark, "cluster-stats"))
     return docs
 
 
