@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "shopseg", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "shopseg", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC clock, AQE on, no web UI."""
+    """A session with the settings the jobs expect: UTC clock, AQE on, no web UI.
+
+    Spark's own number of shuffle partitions holds unless one is given.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -23,6 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "shopseg", shuffle_p
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -33,23 +37,20 @@ def build_session(master: str = "local[*]", app_name: str = "shopseg", shuffle_p
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh temporary folder; a
-    cluster session must name a shared folder, since executors on other hosts
-    cannot see a machine-local path.
+    It is the one ``spark.checkpoint.dir`` names, or else the context's own
+    checkpoint folder. Only a local-mode session without either gets a fresh
+    temporary folder; a cluster session must name a shared one, since
+    executors on other hosts cannot see a machine-local path.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="shopseg-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="shopseg-ckpt-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
