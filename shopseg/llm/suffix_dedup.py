@@ -18,7 +18,8 @@ so only a cover sample is sorted:
 
 Documents lie in blocks of a few megabytes. A block sends each distinct
 surrounding once, however many of its documents hold it, so a passage that a
-third of all documents share costs a bucket one entry per block.
+third of all documents share costs a bucket one entry per block. Whole copies of an
+earlier document are found first, by their digest; nothing of them is sent.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import group_count, table
+from shopseg.llm.common import group_count, stored, table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 CHUNK = 1 << 18
-NO_ID = np.iinfo(np.int64).max
+NO_ID = 2**63 - 1
 MESSAGE = "block int, bucket int, kind int, payload binary"
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -53,12 +54,16 @@ class Cover:
 
 
 class Block:
-    """The documents of one block, ascending by id, as one run of bytes."""
+    """The documents of one block, ascending by id, as one run of bytes.
 
-    def __init__(self, rows: pa.Table, id_col: str, text_col: str):
-        ids = rows.column(id_col).cast(pa.int64()).fill_null(int(NO_ID)).to_numpy()
+    ``copy`` marks those that ``replies`` name as copies of an earlier document.
+    """
+
+    def __init__(self, rows: pa.Table, id_col: str, text_col: str, replies: pa.Table):
+        ids = rows.column(id_col).cast(pa.int64()).fill_null(NO_ID).to_numpy()
         order = np.argsort(ids, kind="stable")
         self.rows, self.ids = rows.take(order), ids[order]
+        self.copy = np.isin(self.ids, np.frombuffer(b"".join(x[1] for x in received(replies, 0)), ">i8"))
         texts = self.rows.column(text_col).cast(pa.large_binary()).fill_null(b"").combine_chunks()
         if isinstance(texts, pa.ChunkedArray):
             texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.large_binary())
@@ -70,12 +75,16 @@ class Block:
         if self.size:
             self.data[:self.size] = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]
 
+    def documents(self) -> Iterator[tuple[int, int, bool]]:
+        """Start and end of each document, and whether it is a copy."""
+        return zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist(), self.copy.tolist(), strict=True)
+
 
 def sample(block: Block, cover: Cover) -> tuple[np.ndarray, ...]:
     """Hash, position, first and last window start of each sampled string of a block."""
     valid = np.zeros(block.size, bool)
-    for start, end in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True):
-        valid[start:max(start, end - cover.length + 1)] = True
+    for start, end, copy in block.documents():
+        valid[start:max(start, end - cover.length + 1)] = not copy
     low = np.uint64(2 * CHUNK - 1)
     found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
     for begin in range(0, block.size, CHUNK):
@@ -218,6 +227,18 @@ class Repeats:
         return np.where(self.later, self.windows, gone[self.group] if len(gone) else self.windows)
 
 
+def later_copies(blocks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """A message to the block of each document that copies an earlier one, with its id."""
+    narrow = blocks.select(F.col("__block").alias("block"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+                           F.unhex(F.sha2(F.col(text_col).cast("binary"), 256)).alias("digest"))
+    narrow = stored(narrow.where("digest is not null"), "text-digests")
+    first = stored(narrow.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("digest", "first"), "copied-texts")
+    later = narrow.join(first, "digest").where("id > first")
+    return stored(later.select("block", F.lit(0).alias("bucket"), F.lit(0).alias("kind"),
+                               F.unhex(F.lpad(F.hex("id"), 16, "0")).alias("payload")), "later-copies")
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Removes each stretch of ``length`` bytes that also starts in a document with a smaller id.
 
@@ -234,14 +255,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).cast("int"))
     others = [c for c in docs.columns if c != text_col]
 
-    def send_hashes(rows: pa.Table) -> pa.Table:
-        hashes = np.unique(sample(Block(rows, id_col, text_col), cover)[0])
+    def send_hashes(rows: pa.Table, copies: pa.Table) -> pa.Table:
+        hashes = np.unique(sample(Block(rows, id_col, text_col, copies), cover)[0])
         cuts = slices(hashes, groups)
         return messages(rows.column("__block")[0].as_py(), 0,
                         ((i, hashes[cuts[i]:cuts[i + 1]].tobytes()) for i in range(groups)))
 
     def send_surroundings(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        found = Repeats(Block(rows, id_col, text_col), cover, groups, replies)
+        found = Repeats(Block(rows, id_col, text_col, replies), cover, groups, replies)
         return messages(rows.column("__block")[0].as_py(), 0,
                         ((i, found.sent[found.cuts[i]:found.cuts[i + 1]].tobytes()) for i in range(groups)))
 
@@ -253,7 +274,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          "payload": pa.array([x.tobytes() for x in gone], pa.binary())})
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block = Block(rows, id_col, text_col)
+        block = Block(rows, id_col, text_col, replies)
         found = Repeats(block, cover, groups, replies)
         gone, starts = found.removed(replies), np.zeros(block.size + 1, bool)
         for k in range(cover.offsets):
@@ -262,8 +283,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         run[length:] -= run[:-length].copy()
         covered = run > 0
         kept, spans = [], []
-        for start, end in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True):
+        for start, end, copy in block.documents():
             own = covered[start:end]
+            own[:] |= copy and end - start >= length
             if own.any():
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])).view(np.int8)))
                 spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
@@ -277,8 +299,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return out.append_column("spans", pa.array(spans, pa.list_(pa.struct([("start", pa.int64()),
                                                                               ("end", pa.int64())]))))
 
-    by_block = blocks.groupBy("__block")
-    repeated = by_block.applyInArrow(send_hashes, MESSAGE).groupBy("bucket").applyInArrow(repeated_strings, MESSAGE)
+    by_block, copies = blocks.groupBy("__block"), later_copies(blocks, id_col, text_col)
+    hashes = by_block.cogroup(copies.groupBy("block")).applyInArrow(send_hashes, MESSAGE)
+    repeated = copies.unionByName(hashes.groupBy("bucket").applyInArrow(repeated_strings, MESSAGE))
     sent = by_block.cogroup(repeated.groupBy("block")).applyInArrow(send_surroundings, MESSAGE)
     replies = repeated.unionByName(sent.groupBy("bucket").applyInArrow(sort_bucket, MESSAGE))
     schema = docs.select(*others, F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_bytes"),
