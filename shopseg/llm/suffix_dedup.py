@@ -208,7 +208,7 @@ class Repeats:
         entries["windows"] = ((one << high) - one | one << high) & ~((one << low) - one)
         self.windows = entries["windows"]
         # Of equal surroundings the block sends that of its first document; later ones lose all their windows.
-        key = np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1)[:, 8:]
+        key = np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), cover.entry.itemsize)[:, 8:]
         key = np.ascontiguousarray(key).view(f"V{cover.entry.itemsize - 8}").ravel()
         _, index, self.group = np.unique(key, return_index=True, return_inverse=True)
         least = np.full(len(index), NO_ID)
