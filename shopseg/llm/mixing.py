@@ -86,7 +86,7 @@ def mix(docs: DataFrame, levels: list[str], tokens: F.Column, weights: Weights |
     up_to = Window.partitionBy(*names).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = (sums.withColumn("before", F.sum("n").over(up_to) - F.col("n"))
             .where("before < rest and before + n >= rest").select(*names, "bucket", "before"))
-    running = Window.partitionBy(*names).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy(*names, "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     cut = (ordered.join(stored(last, "last-buckets"), [*names, "bucket"])
            .withColumn("before", F.col("before") + F.coalesce(F.sum("n").over(running), F.lit(0)))
            .where("before < rest").groupBy(*names).agg(F.max("place").alias("cut")))
