@@ -45,19 +45,39 @@ def _ok(v: str, field: str) -> str:
             f"AND try_cast({ts} AS TIMESTAMP_NTZ) IS NOT NULL))")
 
 
+def parsed_json(text: str) -> str:
+    """The JSON value that ``text`` holds, and nothing after it, as a VARIANT; else null.
+
+    The parser ignores what follows a value. Put first in an array of two, the
+    value is followed by nothing else only if the array still has two elements.
+    """
+    pair = f"CAST(try_parse_json(concat('[', {text}, ',0]')) AS ARRAY<VARIANT>)"
+    return f"transform(array({pair}), _p -> CASE WHEN size(_p) = 2 THEN _p[0] END)[0]"
+
+
+def allow_repeated_keys(df: DataFrame) -> None:
+    """JSON objects may repeat a key, of which the last counts. Spark has only a session setting for that."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason`` (null when accepted), ``accepted`` and the 17 record fields (null when rejected)."""
-    v = f"try_parse_json(CASE WHEN is_valid_utf8({value}) THEN CAST({value} AS STRING) END)"
+    """Add ``reason`` (null when accepted), ``accepted`` and the 17 record fields (null when rejected).
+
+    A generator makes the columns, so a filter on them does not parse the value again.
+    """
+    allow_repeated_keys(df)
+    text = f"CASE WHEN is_valid_utf8({value}) THEN CAST({value} AS STRING) END"
     all_ok = " AND ".join(_ok("_v", f) for f in RECORD_FIELDS)
     reason = (f"CASE WHEN {value} IS NULL THEN '{NULL_VALUE}' WHEN NOT is_valid_utf8({value}) THEN '{NOT_UTF8}' "
               f"WHEN _v IS NULL THEN '{NOT_JSON}' WHEN coalesce(schema_of_variant(_v), '') NOT LIKE 'OBJECT%' "
               f"THEN '{NOT_OBJECT}' WHEN NOT ({all_ok}) THEN '{WRONG_TYPE}' END")
-    out = df.withColumn("_v", F.expr(v)).withColumn("reason", F.expr(reason))
-    cols = {}
+    fields = ["_s.reason AS reason"]
     for f in RECORD_FIELDS:
         if f == "timestamp":
-            e = "try_cast(variant_get(_v, '$.timestamp', 'string') AS TIMESTAMP_NTZ)"
+            e = "try_cast(variant_get(_s.v, '$.timestamp', 'string') AS TIMESTAMP_NTZ)"
         else:
-            e = f"variant_get(_v, '$.{f}', '{RECORD_SCHEMA[f].dataType.simpleString()}')"
-        cols[f] = F.when(F.col("reason").isNull(), F.expr(e))
-    return out.withColumns(cols).withColumn("accepted", F.col("reason").isNull()).drop("_v")
+            e = f"variant_get(_s.v, '$.{f}', '{RECORD_SCHEMA[f].dataType.simpleString()}')"
+        fields.append(f"CASE WHEN _s.reason IS NULL THEN {e} END AS {f}")
+    decoded = (f"inline(transform(transform(array({parsed_json(text)}), _v -> struct(_v AS v, {reason} AS reason)), "
+               f"_s -> struct({', '.join(fields)})))")
+    return df.select("*", F.expr(decoded)).withColumn("accepted", F.col("reason").isNull())

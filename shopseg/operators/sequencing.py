@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +52,11 @@ def positions_and_total(df: DataFrame, order_cols: list[str], out_col: str = "po
     bounds = keyed.approxQuantile("_order_key", probs, 1.0 / (4 * n_buckets)) if probs else []
     bounds = sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
     if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < F.col("_order_key")))
+        finder = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_order_key", outputCol=_BUCKET)
+        bucketed = finder.transform(keyed.withColumn("_order_key", F.coalesce("_order_key", F.lit(-math.inf))))
     else:
-        bucket = F.lit(0)
-    bucketed = keyed.withColumn(_BUCKET, bucket.cast("int"))
+        bucketed = keyed.withColumn(_BUCKET, F.lit(0.0))
+    bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
     counts = bucketed.groupBy(_BUCKET).count().collect()
     offsets, running = {}, 0
     for row in sorted(counts, key=lambda r: r[_BUCKET]):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label, top_category
 from shopseg.operators import preparation as prep
@@ -209,23 +212,30 @@ def train_progressive_segments(spark: SparkSession, tables_dir: str, folder: str
     return profile
 
 
-def train_on_milestones(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
-    """Snapshots cut while streaming the topic, each trained and profiled like a logged snapshot."""
-    from shopseg.operators.sequencing import SNAPSHOT_NAMES
-    from shopseg.plans.topic_jobs import stream_topic_into_log
+def train_on_milestones(spark: SparkSession, tables_dir: str, expected: int | None = None,
+                        folder: str | None = None) -> DataFrame:
+    """Snapshots cut while streaming the topic, each trained, profiled and saved when it is written.
+
+    A snapshot that the final count changes is written and trained again. Models and
+    profiles lie under ``folder``, by snapshot. Without accepted records there is no row.
+    """
+    from shopseg.plans.topic_jobs import accepted_messages, stream_topic_into_log
     from shopseg.streaming.ingest import finalize_snapshots
-    paths = stream_topic_into_log(spark, tables_dir, limit=expected, expected=expected)
-    cuts = finalize_snapshots(spark, paths)
-    parts = [spark.read.parquet(os.path.join(paths.snapshots, n)).select(F.lit(n).alias("snapshot"), "seq", *FEATURES)
-             for n in SNAPSHOT_NAMES if n in cuts]
-    if not parts:
-        raise ValueError("the topic held no accepted records")
-    snaps = parts[0]
-    for p in parts[1:]:
-        snaps = snaps.unionByName(p)
-    snaps = snaps.withColumn("rating_count", F.col("rating_count").cast("double"))
-    profile, _ = train_grouped_snapshots(snaps, "seq", folder=os.path.join(os.path.dirname(paths.log), "models"))
-    return profile
+    expected = expected or accepted_messages(spark, tables_dir)
+    folder = folder or scratch_path(spark, "milestones")
+    profiles: dict[str, DataFrame] = {}
+
+    def train(name: str, path: str) -> None:
+        rows = spark.read.parquet(path).withColumnRenamed("seq", "arrival_seq")
+        rows = rows.withColumn("rating_count", F.col("rating_count").cast("double"))
+        profiles[name] = train_snapshot(rows, model_path=f"{folder}/models/{name}", overwrite=True, name=name,
+                                        profile_path=f"{folder}/profiles/{name}-{uuid.uuid4().hex[:8]}")
+
+    paths = stream_topic_into_log(spark, tables_dir, limit=expected, expected=expected, on_snapshot=train)
+    finalize_snapshots(spark, paths, expected, on_snapshot=train)
+    none = spark.createDataFrame([], T.StructType([T.StructField("snapshot", T.StringType())]))
+    named = [profile.select(F.lit(name).alias("snapshot"), "*") for name, profile in profiles.items()]
+    return functools.reduce(DataFrame.unionByName, named) if named else none
 
 
 def fit_kmeans_on_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42,

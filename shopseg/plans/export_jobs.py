@@ -15,7 +15,9 @@ from shopseg.operators.preparation import filter_valid_discount
 from shopseg.operators.training import train_segments
 from shopseg.plans import sqltext as S
 from shopseg.schema import EXPORT_COLUMNS, TEXT_FIELDS, TRAINING_FEATURES
+from shopseg.session import scratch_path
 from shopseg.sources.export import raw_listings
+from shopseg.sources.topic import publish_to_files
 from shopseg.sources.tables import LISTING_EXPORT, read_table
 
 
@@ -124,23 +126,26 @@ def encode_records(records: DataFrame) -> DataFrame:
 RECORD_COLUMNS = set(EXPORT_COLUMNS) | {"timestamp"}
 
 
-def publish_listing_export(spark: SparkSession, tables_dir: str,
-                           send_time: dt.datetime | None = None) -> DataFrame:
+def publish_listing_export(spark: SparkSession, tables_dir: str, send_time: dt.datetime | None = None,
+                           folder: str | None = None) -> DataFrame:
     """Each export line cleaned, shaped into a 17-field record and encoded as a keyed JSON message.
 
     ``send_time`` (local time) stamps every record; by default the job's local
-    time. The messages are written to the topic with ``sources.topic.publish``.
+    time. The messages are published in ``row_no`` order to the topic's files in ``folder``, a new one
+    if none is given; ``sources.topic.publish`` sends them to a broker instead.
     """
     export = read_table(spark, tables_dir, LISTING_EXPORT)
     records = to_listing_records(clean_lines(export), send_time)
-    return encode_records(records).select("row_no", "key", "value")
+    messages = encode_records(records).select("row_no", "key", "value")
+    publish_to_files(messages, folder or scratch_path(spark, "topic"), "listings", "row_no")
+    return messages
 
 
 def backfill_log_from_export(spark: SparkSession, tables_dir: str,
                              load_time: dt.datetime | None = None) -> DataFrame:
     """Export lines cleaned, stamped with ``load_time`` and numbered after the existing arrival log.
 
-    This is the set of rows a backfill appends; ``sources.log.append_backfill``
+    This is the set of rows a backfill appends; ``sources.log.append_once``
     writes them to a log table and records the export so a rerun is a no-op.
     """
     from shopseg.operators.sequencing import assign_positions

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label, top_category
@@ -269,3 +269,39 @@ def export_snapshot_csv(spark: SparkSession, tables_dir: str, folder: str | None
 
 EXPORT_SNAPSHOT_CSV_SQL = (f"WITH {_SNAP_CTE} SELECT snapshot, arrival_seq, " + ", ".join(RECORD_FIELDS)
                            + " FROM snaps")
+
+
+WATCHED = ["discounted_price", "actual_price", "discount_percentage", "rating", "rating_count"]
+#: Positions of the log that one task goes through for a product and field.
+HISTORY_STRETCH = 100_000
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a price, discount, rating or review count that the log records for a product.
+
+    The value before is looked up within a stretch of the log, and for the first
+    record of a stretch among the last values of earlier ones. So a product with very
+    many records is spread over many tasks.
+    """
+    fields = F.explode(F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("value"))
+                                 for c in WATCHED))).alias("f")
+    log = records(spark, tables_dir).where("product_id IS NOT NULL")
+    values = (log.select("product_id", "arrival_seq", "timestamp", fields)
+              .select("product_id", "arrival_seq", "timestamp", "f.field", "f.value")
+              .where("value IS NOT NULL AND NOT isnan(value)")
+              .withColumn("stretch", F.floor(F.col("arrival_seq") / HISTORY_STRETCH)))
+    series = ["product_id", "field"]
+    last = values.groupBy(*series, "stretch").agg(F.max_by("value", "arrival_seq").alias("last"))
+    last = last.withColumn("carried", F.lag("last").over(Window.partitionBy(*series).orderBy("stretch"))).drop("last")
+    before = F.lag("value").over(Window.partitionBy(*series, "stretch").orderBy("arrival_seq"))
+    changes = values.join(last, [*series, "stretch"]).withColumn("old_value", F.coalesce(before, "carried"))
+    return changes.where("old_value <> value").select("arrival_seq", "field", "product_id", "timestamp", "old_value",
+                                                      F.col("value").alias("new_value"))
+
+
+PRODUCT_HISTORY_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(
+        f"SELECT arrival_seq, '{c}' AS field, product_id, timestamp, CAST({c} AS DOUBLE) AS value FROM listing_records"
+        for c in WATCHED) + "), o AS (SELECT *, lag(value) OVER (PARTITION BY product_id, field ORDER BY arrival_seq) AS "
+    "old_value FROM v WHERE value IS NOT NULL AND NOT isnan(value)) SELECT arrival_seq, field, product_id, timestamp, "
+    "old_value, value AS new_value FROM o WHERE old_value <> value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label
 from shopseg.functions.messages import LOCAL_TIMESTAMP_PATTERN, utf8_text
+from shopseg.functions.times import utc_day, utc_hour
 from shopseg.operators import messages as M
 from shopseg.operators.scoring import score_one_model
 from shopseg.operators.sequencing import SNAPSHOT_NAMES
@@ -16,9 +17,9 @@ from shopseg.plans import sqltext as S
 from shopseg.schema import DOUBLE_FIELDS, RECORD_FIELDS, TEXT_FIELDS
 from shopseg.session import scratch_path
 from shopseg.sources.models import read_models
-from shopseg.sources.tables import TOPIC_MESSAGES, read_table, table_path
+from shopseg.sources.tables import TOPIC_MESSAGES, read_table, read_written, table_path
 from shopseg.sources.topic import envelope_file_stream
-from shopseg.streaming.ingest import IngestPaths, finalize_snapshots, read_log, run_ingest
+from shopseg.streaming.ingest import QUARANTINE_SCHEMA, IngestPaths, finalize_snapshots, read_log, run_ingest
 
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.decode_messages(M.distinct_messages(topic(spark, tables_dir)))
+    return M.distinct_messages(M.decode_messages(topic(spark, tables_dir)).drop("value"))
 
 
 def decode_listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,26 +94,27 @@ DEDUPE_LISTING_MESSAGES_SQL = (
     "SELECT partition, first_offset AS \"offset\", try(decode(k)) AS key, copies, last_offset FROM g")
 
 
-def _accepted_sql(limit: str = "") -> str:
-    return (f"acc AS (SELECT *, row_number() OVER (ORDER BY broker_ts, partition, \"offset\") AS seq "
-            f"FROM dec WHERE accepted)")
+def _accepted_sql() -> str:
+    return ("arr AS (SELECT *, max(broker_ts) OVER (PARTITION BY topic, partition ORDER BY \"offset\") AS arrival "
+            "FROM dec), acc AS (SELECT *, row_number() OVER (ORDER BY arrival, partition, \"offset\") AS seq "
+            "FROM arr WHERE accepted)")
 
 
 # --- streaming ---------------------------------------------------------------------------------------------
 
 def stream_topic_into_log(spark: SparkSession, tables_dir: str, limit: int | None = None,
-                          expected: int | None = None, folder: str | None = None) -> IngestPaths:
+                          expected: int | None = None, folder: str | None = None, on_snapshot=None) -> IngestPaths:
     """Run the ingest stream over the stored topic until it has consumed everything; returns its tables."""
     paths = IngestPaths.under(folder or scratch_path(spark, "ingest"))
     source = envelope_file_stream(spark, table_path(tables_dir, TOPIC_MESSAGES))
-    run_ingest(source, paths, limit=limit, expected=expected)
+    run_ingest(source, paths, limit=limit, expected=expected, on_snapshot=on_snapshot)
     return paths
 
 
 def ingest_listing_topic(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     """Stream the topic into the durable arrival log; accepted records numbered by arrival, rejects quarantined."""
     paths = stream_topic_into_log(spark, tables_dir, limit=n)
-    return read_log(spark, paths).select("partition", "offset", "seq", *RECORD_FIELDS)
+    return read_log(spark, paths, n).select("partition", "offset", "seq", *RECORD_FIELDS)
 
 
 INGEST_LISTING_TOPIC_SQL = (f"WITH {_DECODED_CTE}, {_accepted_sql()} SELECT partition, \"offset\", seq, "
@@ -137,13 +139,31 @@ def _streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, stream_topic_into_log(spark, tables_dir))
 
 
+def _written_by_stream(spark: SparkSession, tables_dir: str, label: str, result) -> DataFrame:
+    """What ``result`` makes of each batch's accepted messages, written as it arrives.
+
+    A message read twice within a batch counts once, and a replayed batch replaces its own rows.
+    """
+    folder = scratch_path(spark, label)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = M.distinct_messages(M.decode_messages(batch).drop("value")).where("accepted")
+        result(decoded).write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
+
+    query = (envelope_file_stream(spark, table_path(tables_dir, TOPIC_MESSAGES)).writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    schema = result(M.decode_messages(topic(spark, tables_dir))).schema
+    return read_written(spark, f"{folder}/table", schema).select(*schema.names)
+
+
 def stream_label_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three threshold labels of each accepted message, as the stream delivers it."""
-    return _streamed(spark, tables_dir).select(
+    return _written_by_stream(spark, tables_dir, "labels", lambda accepted: accepted.select(
         "partition", "offset", "product_id",
         price_rating_label("discounted_price", "rating").alias("price_rating"),
         rating_count_label("rating", "rating_count").alias("rating_count_label"),
-        discount_label("discount_percentage").alias("discount_label"))
+        discount_label("discount_percentage").alias("discount_label")))
 
 
 STREAM_LABEL_LISTINGS_SQL = (
@@ -156,7 +176,8 @@ STREAM_LABEL_LISTINGS_SQL = (
 def stream_score_saved_model(spark: SparkSession, tables_dir: str, model: str = "full") -> DataFrame:
     """Each accepted message's nearest segment of a saved model, as the stream delivers it."""
     m = read_models(spark, tables_dir)[model]
-    return score_one_model(_streamed(spark, tables_dir), m, ["partition", "offset", "product_id"])
+    return _written_by_stream(spark, tables_dir, "scores", lambda accepted: score_one_model(
+        accepted, m, ["partition", "offset", "product_id"]))
 
 
 def _stream_score_sql() -> str:
@@ -179,7 +200,7 @@ STREAM_SCORE_SAVED_MODEL_SQL = _stream_score_sql()
 def hourly_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages and distinct products per broker hour (UTC) and price-rating label."""
     log = _streamed(spark, tables_dir)
-    return (log.select(F.date_trunc("hour", "broker_ts").alias("hour_start"),
+    return (log.select(utc_hour("broker_ts").alias("hour_start"),
                        price_rating_label("discounted_price", "rating").alias("price_rating"), "product_id")
             .groupBy("hour_start", "price_rating")
             .agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("product_id").alias("n_products")))
@@ -194,7 +215,7 @@ HOURLY_LABEL_MIX_SQL = (
 def _all_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = stream_topic_into_log(spark, tables_dir)
     log = read_log(spark, paths).select("broker_ts", F.lit(True).alias("accepted"), "product_id")
-    rej = spark.read.parquet(paths.quarantine).select("broker_ts", F.lit(False).alias("accepted"),
+    rej = read_written(spark, paths.quarantine, QUARANTINE_SCHEMA).select("broker_ts", F.lit(False).alias("accepted"),
                                                       F.lit(None).cast("string").alias("product_id"))
     return log.unionByName(rej)
 
@@ -225,7 +246,7 @@ def ingest_progress(spark: SparkSession, tables_dir: str, expected: int | None =
     """
     from pyspark.sql import Window
     log = _streamed(spark, tables_dir)
-    hourly = log.groupBy(F.date_trunc("hour", "broker_ts").alias("hour_start")).agg(
+    hourly = log.groupBy(utc_hour("broker_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("accepted"), F.min("broker_ts").alias("_first"), F.max("broker_ts").alias("_last"))
     w = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy(F.lit(1))
@@ -249,16 +270,23 @@ INGEST_PROGRESS_SQL = (
 
 def approx_distinct_products(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products per UTC day of broker time, plus a whole-input row with a null day (HLL++)."""
-    acc = decoded_topic(spark, tables_dir).where(F.col("accepted")).select(
-        F.to_date("broker_ts").alias("day"), "product_id")
+    # Copies of a message change no distinct count, so they need not be found.
+    acc = M.decode_messages(topic(spark, tables_dir)).where(F.col("accepted")).select(
+        utc_day("broker_ts").alias("day"), "product_id")
     return acc.rollup("day").agg(F.approx_count_distinct("product_id", rsd).alias("approx_products")).select(
         "day", F.col("approx_products").cast("bigint"))
 
 
+def accepted_messages(spark: SparkSession, tables_dir: str) -> int:
+    """How many distinct messages of the topic can be decoded."""
+    return decoded_topic(spark, tables_dir).where("accepted").count()
+
+
 def stream_milestone_snapshots(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
     """Cumulative small, medium and full snapshots cut while streaming, rewritten from the final count."""
+    expected = expected or accepted_messages(spark, tables_dir)
     paths = stream_topic_into_log(spark, tables_dir, limit=expected, expected=expected)
-    cuts = finalize_snapshots(spark, paths)
+    cuts = finalize_snapshots(spark, paths, expected)
     parts = [spark.read.parquet(os.path.join(paths.snapshots, name)).select(
         F.lit(name).alias("snapshot"), "seq", "product_id") for name in SNAPSHOT_NAMES if name in cuts]
     if not parts:

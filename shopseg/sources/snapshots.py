@@ -30,7 +30,10 @@ def write_snapshot_csv(rows: DataFrame, path: str) -> bool:
     """Replace the CSV set at ``path`` with ``rows``; an empty snapshot writes nothing and keeps old files."""
     if rows.isEmpty():
         return False
-    rows.write.mode("overwrite").options(**SNAPSHOT_CSV_OPTIONS).csv(path)
+    # One more backslash keeps a text that begins with one apart from the mark for null.
+    texts = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+             for c, kind in rows.dtypes if kind == "string"}
+    rows.withColumns(texts).write.mode("overwrite").options(**SNAPSHOT_CSV_OPTIONS).csv(path)
     return True
 
 
@@ -38,7 +41,8 @@ def read_snapshot_csv(spark: SparkSession, path: str, extra_schema=None) -> Data
     """Read a snapshot CSV set back with the record types (columns bound by header name)."""
     schema = extra_schema if extra_schema is not None else RECORD_SCHEMA
     opts = dict(SNAPSHOT_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST", emptyValue="")
-    return spark.read.options(**opts).schema(schema).csv(path)
+    rows = spark.read.options(**opts).schema(schema).csv(path)
+    return rows.withColumns({c: F.regexp_replace(c, r"^\\", "") for c, kind in rows.dtypes if kind == "string"})
 
 
 def write_snapshot_table(rows: DataFrame, path: str) -> bool:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LISTING_EXPORT = "listing_export"
 TOPIC_MESSAGES = "topic_messages"
@@ -20,3 +22,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job writes, empty if nothing has been written yet. Any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopseg.operators.sequencing import assign_positions
 from shopseg.schema import ENVELOPE_SCHEMA
 
 
@@ -34,9 +36,24 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str, acks: str =
      .option("topic", topic).option("kafka.acks", acks).save())
 
 
-def envelope_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read envelope rows stored as Parquet as a stream (files in modification-time order)."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger))
+def publish_to_files(messages: DataFrame, folder: str, topic: str, order_col: str, partitions: int = 6) -> None:
+    """Write keyed messages to a folder with the topic's envelope, each key's in order of ``order_col``."""
+    partition = F.pmod(F.hash("key"), F.lit(partitions))
+    placed = assign_positions(messages.select("key", "value", F.col(order_col).alias("_at")), ["_at"], "offset")
+    (placed.select("key", "value", F.lit(topic).alias("topic"), partition.alias("partition"), "offset",
+                   F.current_timestamp().alias("timestamp")).write.parquet(folder))
+
+
+def envelope_file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read envelope rows stored as Parquet as a stream.
+
+    Files say nothing of the order of their messages, so all that are there come in
+    one batch, which is then put in order. Only give ``files_per_trigger`` if files were
+    written in that order.
+    """
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -1,9 +1,10 @@
 """Streaming ingest of the listing topic into a durable arrival log, a quarantine and milestone snapshots.
 
 Each micro-batch is handled by ``foreachBatch``: copies of a message read
-twice are dropped (also against earlier batches), values are decoded,
-rejects go to the quarantine table and accepted records get gap-free ``seq``
-numbers that continue from the records of earlier batches. Every table is
+twice are dropped (also against earlier batches, which a ledger of their
+offsets finds), values are decoded, rejects go to the quarantine table and
+accepted records get gap-free ``seq`` numbers that continue from the records
+of earlier batches. Every table is
 partitioned by batch id and a batch overwrites only its own partition, so a
 batch replayed after a failure or restart writes the same rows again instead
 of adding them twice. The checkpoint records which input was consumed.
@@ -12,39 +13,50 @@ of adding them twice. The checkpoint records which input was consumed.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopseg.operators.messages import MESSAGE_ID, decode_messages, distinct_messages, quarantine
-from shopseg.operators.sequencing import assign_positions, milestone_cutoffs, third_cutoffs
-from shopseg.schema import RECORD_FIELDS
+from shopseg.operators.messages import ARRIVAL_ORDER, MESSAGE_ID, decode_messages, distinct_messages, with_arrival
+from shopseg.operators.sequencing import milestone_cutoffs, positions_and_total, third_cutoffs
+from shopseg.schema import ENVELOPE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from shopseg.sources.tables import read_written
 
 
 @dataclass
 class IngestPaths:
     log: str
     quarantine: str
+    ledger: str
     snapshots: str
     checkpoint: str
 
     @classmethod
     def under(cls, folder: str) -> "IngestPaths":
         return cls(os.path.join(folder, "log"), os.path.join(folder, "quarantine"),
-                   os.path.join(folder, "snapshots"), os.path.join(folder, "checkpoint"))
+                   os.path.join(folder, "ledger"), os.path.join(folder, "snapshots"),
+                   os.path.join(folder, "checkpoint"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+LOG_SCHEMA = T.StructType([*(ENVELOPE_SCHEMA[c] for c in MESSAGE_ID), T.StructField("broker_ts", T.TimestampType()),
+                           *RECORD_SCHEMA.fields, T.StructField("seq", T.LongType()),
+                           T.StructField("batch_id", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType([*(ENVELOPE_SCHEMA[c] for c in MESSAGE_ID), T.StructField("broker_ts", T.TimestampType()),
+                                  T.StructField("key", T.BinaryType()), T.StructField("reason", T.StringType()),
+                                  T.StructField("batch_id", T.LongType())])
+LEDGER_SCHEMA = T.StructType([*(ENVELOPE_SCHEMA[c] for c in ("topic", "partition")), T.StructField("low", T.LongType()),
+                              T.StructField("high", T.LongType()), T.StructField("accepted", T.LongType()), T.StructField("peak", T.TimestampType()),
+                              T.StructField("batch_id", T.LongType())])
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), *RECORD_SCHEMA.fields])
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def write_snapshot(log: DataFrame, cutoff: int, path: str) -> None:
@@ -55,76 +67,95 @@ def write_snapshot(log: DataFrame, cutoff: int, path: str) -> None:
 
 
 class ListingIngest:
-    """The ``foreachBatch`` handler; ``limit`` stops numbering after that many accepted records."""
-
-    def __init__(self, paths: IngestPaths, limit: int | None = None, expected: int | None = None):
-        self.paths = paths
-        self.limit = limit
-        self.expected = expected
+    """The ``foreachBatch`` handler.
+
+    ``enough`` tells that ``limit`` accepted records are in the log; the batch that passes it is
+    kept whole, so that a later run goes on without a gap. ``on_snapshot`` is called with
+    the name and path of each snapshot as it is written.
+    """
+
+    def __init__(self, paths: IngestPaths, limit: int | None = None, expected: int | None = None,
+                 on_snapshot: Callable[[str, str], None] | None = None):
+        self.paths, self.limit, self.expected, self.on_snapshot = paths, limit, expected, on_snapshot
+        self.enough = False
+
+    def _unseen(self, messages: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Without messages of earlier batches; only batches whose offsets overlap are read."""
+        spark, parts = messages.sparkSession, ["topic", "partition"]
+        now = messages.groupBy(*parts).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+        met = ledger.join(now, parts).where("low <= last AND high >= first").select("batch_id").distinct()
+        batches = [row[0] for row in met.collect()]
+        if batches:
+            for path, schema in ((self.paths.log, LOG_SCHEMA), (self.paths.quarantine, QUARANTINE_SCHEMA)):
+                seen = read_written(spark, path, schema).where(F.col("batch_id").isin(batches)).select(*MESSAGE_ID)
+                messages = messages.join(seen, MESSAGE_ID, "left_anti")
+        return messages
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = distinct_messages(batch)
-        earlier = [d.where(F.col("batch_id") < batch_id).select("partition", "offset", "topic")
-                   for d in (_read_or_none(spark, self.paths.log), _read_or_none(spark, self.paths.quarantine))
-                   if d is not None]
-        for seen in earlier:
-            msgs = msgs.join(seen, MESSAGE_ID, "left_anti")
-        decoded = decode_messages(msgs).cache()
+        ledger = read_written(spark, self.paths.ledger, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
+        before = ledger.agg(F.sum("accepted")).first()[0] or 0
+        decoded = distinct_messages(self._unseen(decode_messages(batch).drop("value"), ledger))
+        decoded = with_arrival(decoded, ledger).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            log = _read_or_none(spark, self.paths.log)
-            before = log.where(F.col("batch_id") < batch_id).count() if log is not None else 0
-            acc = decoded.where(F.col("accepted")).select("topic", "partition", "offset", "broker_ts", *RECORD_FIELDS)
-            numbered = assign_positions(acc, ["broker_ts", "partition", "offset"], "_pos")
-            numbered = numbered.withColumn("seq", F.col("_pos") + F.lit(before)).drop("_pos")
-            if self.limit is not None:
-                numbered = numbered.where(F.col("seq") <= F.lit(self.limit))
-            _write_batch(numbered.withColumn("batch_id", F.lit(batch_id)), self.paths.log)
-            rejects = decoded.where(~F.col("accepted")).select("topic", "partition", "offset", "broker_ts", "key",
-                                                               "reason")
-            _write_batch(rejects.withColumn("batch_id", F.lit(batch_id)), self.paths.quarantine)
-            if self.expected:
-                after = spark.read.parquet(self.paths.log).where(F.col("batch_id") <= batch_id).count()
-                log = spark.read.parquet(self.paths.log)
-                for name, cut in milestone_cutoffs(self.expected).items():
-                    if before < cut <= after:
-                        write_snapshot(log, cut, os.path.join(self.paths.snapshots, name))
+            accepted = decoded.where("accepted").select(*MESSAGE_ID, "broker_ts", "arrival", *RECORD_FIELDS)
+            numbered, n = positions_and_total(accepted, ARRIVAL_ORDER, "_pos")
+            _write_batch(numbered.withColumn("seq", F.col("_pos") + before).drop("_pos", "arrival"), self.paths.log, batch_id)
+            _write_batch(decoded.where("NOT accepted").select(*MESSAGE_ID, "broker_ts", "key", "reason"),
+                         self.paths.quarantine, batch_id)
+            _write_batch(decoded.groupBy("topic", "partition").agg(
+                F.min("offset").alias("low"), F.max("offset").alias("high"), F.count_if("accepted").alias("accepted"),
+                F.max("broker_ts").alias("peak")),
+                self.paths.ledger, batch_id)
         finally:
             decoded.unpersist()
+        self.enough = self.limit is not None and before + n >= self.limit
+        for name, cut in (milestone_cutoffs(self.expected) if self.expected else {}).items():
+            if before < cut <= before + n:
+                path = os.path.join(self.paths.snapshots, name)
+                write_snapshot(read_written(spark, self.paths.log, LOG_SCHEMA), cut, path)
+                if self.on_snapshot:
+                    self.on_snapshot(name, path)
 
 
 def run_ingest(source: DataFrame, paths: IngestPaths, limit: int | None = None, expected: int | None = None,
-               available_now: bool = True, processing_time: str | None = None):
-    """Start the ingest stream; with ``available_now`` it consumes what is there and stops."""
-    writer = source.writeStream.foreachBatch(ListingIngest(paths, limit, expected)).option(
-        "checkpointLocation", paths.checkpoint)
+               available_now: bool = True, processing_time: str | None = None,
+               on_snapshot: Callable[[str, str], None] | None = None):
+    """Start the ingest stream; with ``available_now`` it consumes what is there and stops.
+
+    With ``limit`` it stops after the batch that brings the log to that many accepted
+    records. The log keeps the whole batch; readers take ``seq <= limit``.
+    """
+    handler = ListingIngest(paths, limit, expected, on_snapshot)
+    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    if available_now or limit is not None:
+        while not query.awaitTermination(1):
+            if handler.enough:
+                query.stop()
     return query
 
 
-def read_log(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    log = _read_or_none(spark, paths.log)
-    if log is None:
-        raise ValueError(f"no arrival log at {paths.log}")
-    return log
+def read_log(spark: SparkSession, paths: IngestPaths, limit: int | None = None) -> DataFrame:
+    """The arrival log, or its first ``limit`` records."""
+    log = read_written(spark, paths.log, LOG_SCHEMA)
+    return log if limit is None else log.where(F.col("seq") <= limit)
 
 
-def finalize_snapshots(spark: SparkSession, paths: IngestPaths) -> dict[str, int]:
-    """Rewrite all three snapshots from the records actually received; nothing when the log is empty."""
-    log = _read_or_none(spark, paths.log)
-    n = log.count() if log is not None else 0
-    if n == 0:
-        return {}
-    cuts = third_cutoffs(n)
+def finalize_snapshots(spark: SparkSession, paths: IngestPaths, limit: int | None = None,
+                       on_snapshot: Callable[[str, str], None] | None = None) -> dict[str, int]:
+    """Rewrite the snapshots whose size the records actually received change; nothing when the log is empty."""
+    log = read_log(spark, paths, limit)
+    n = log.count()
+    cuts = third_cutoffs(n) if n else {}
     for name, cut in cuts.items():
         path = os.path.join(paths.snapshots, name)
-        old = _read_or_none(spark, path)
-        if old is None or old.count() <= cut:
+        if read_written(spark, path, SNAPSHOT_SCHEMA).count() != cut:
             write_snapshot(log, cut, path)
+            if on_snapshot:
+                on_snapshot(name, path)
     return cuts

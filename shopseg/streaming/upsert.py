@@ -2,11 +2,12 @@
 
 Each micro-batch is ingested into the arrival log (see ``ingest``), then the
 batch's accepted records are merged into the product table: for every
-product the record with the highest ``seq`` wins. The table is versioned by
-batch id: batch N reads the newest version older than N, merges and
-overwrites version N only. Replaying a batch therefore rewrites the same
-version with the same rows, and the result does not depend on how the
-stream is split into batches. Readers take the newest version; older
+product the record with the highest ``seq`` wins. The table is split into parts
+by a hash of the product id, and each part is versioned by batch id: batch N
+reads the newest version older than N of the parts it touches, merges and
+writes version N of these. Replaying a batch therefore rewrites the same
+versions with the same rows, and the result does not depend on how the
+stream is split into batches. Readers take each part's newest version; older
 versions can be removed by a retention job.
 """
 
@@ -14,41 +15,41 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopseg.operators.messages import latest_per_product
-from shopseg.schema import RECORD_FIELDS
-from shopseg.streaming.ingest import IngestPaths, ListingIngest
+from shopseg.schema import RECORD_FIELDS, RECORD_SCHEMA
+from shopseg.sources.tables import read_written
+from shopseg.streaming.ingest import IngestPaths, ListingIngest, read_log
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
+PARTS = 64
+PRODUCT_SCHEMA = T.StructType([RECORD_SCHEMA["product_id"], T.StructField("seq", T.LongType()),
+                               *(RECORD_SCHEMA[c] for c in RECORD_FIELDS if c != "product_id"),
+                               T.StructField("part", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
-def read_products(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of the product table (older than ``before`` when given)."""
-    all_versions = _versions(spark, table)
-    if all_versions is None:
-        return None
-    cand = all_versions if before is None else all_versions.where(F.col("version") < before)
-    latest = cand.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return cand.where(F.col("version") == latest).drop("version")
+def read_products(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Each part's newest version (older than ``before`` when given), with its ``part``."""
+    versions = read_written(spark, table, PRODUCT_SCHEMA)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    newest = versions.groupBy("part").agg(F.max("version")).collect()  # a row for each part, from folder names
+    return versions.where(F.struct("part", "version").isin([F.struct(F.lit(p), F.lit(v).cast("long")) for p, v in newest])
+                          if newest else F.lit(False)).drop("version")
 
 
 def merge_products(spark: SparkSession, table: str, records: DataFrame, version: int) -> None:
-    """Update-or-insert ``records`` (with ``seq``) into the product table as ``version``."""
+    """Update-or-insert ``records`` (with ``seq``), rewriting as ``version`` only the parts they touch."""
     incoming = latest_per_product(records.select("seq", *RECORD_FIELDS))
-    old = read_products(spark, table, before=version)
-    merged = incoming if old is None else latest_per_product(old.unionByName(incoming))
-    (merged.withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table))
+    part = F.pmod(F.hash("product_id"), F.lit(PARTS))
+    touched = [row[0] for row in incoming.select(part).distinct().collect()]
+    old = read_products(spark, table, before=version).where(F.col("part").isin(touched)).drop("part")
+    merged = latest_per_product(old.unionByName(incoming))
+    (merged.withColumn("part", part).withColumn("version", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("part", "version").parquet(table))
 
 
 class ProductUpsert:
@@ -62,7 +63,7 @@ class ProductUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.ingest(batch, batch_id)
         spark = batch.sparkSession
-        mine = spark.read.parquet(self.paths.log).where(F.col("batch_id") == batch_id)
+        mine = read_log(spark, self.paths).where(F.col("batch_id") == batch_id)
         merge_products(spark, self.table, mine, batch_id)
 
 
