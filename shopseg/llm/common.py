@@ -31,3 +31,8 @@ def group_count(rows: DataFrame, size: F.Column, per_group: int) -> int:
     """
     total = rows.agg(F.sum(size)).first()[0] or 0
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(total) // per_group + 1)
+
+
+def one_by_one(files: DataFrame, column: str) -> DataFrame:
+    """``files`` dealt by ``column`` to as many tasks as it has values, so that each task reads a file or so."""
+    return files.repartition(max(1, files.select(column).distinct().count()), F.col(column))

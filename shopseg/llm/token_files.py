@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import stored, table
+from shopseg.llm.common import one_by_one, stored, table
 from shopseg.llm.shared_files import new_file, new_folder, read_file
 from shopseg.llm.tokens import encoder, read_tokenizer, texts_of
 
@@ -160,8 +160,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 if rows:
                     yield document_rows(rows)
 
-    spread = files.select("path", "start").repartition(F.col("path"))
-    return spread.mapInArrow(read, "doc_id long, start long, ids binary")
+    return one_by_one(files.select("path", "start"), "path").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def document_rows(rows: list[tuple]) -> pa.RecordBatch:

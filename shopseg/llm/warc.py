@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import stored, table
+from shopseg.llm.common import one_by_one, stored, table
 from shopseg.llm.shared_files import new_file, new_folder, read_file
 
 ENTRY = pa.schema([("url_key", pa.string()), ("date", pa.string()), ("id", pa.int64()), ("archive", pa.string()),
@@ -159,7 +159,7 @@ def write_archives(pages: DataFrame, id_col: str, url_col: str, payload_col: str
         run.sort(key=order_of)
         yield index_rows(run)
 
-    return merge_index(stored(decided.mapInArrow(write, ENTRY_SQL), "index-runs"))
+    return stored(merge_index(stored(decided.mapInArrow(write, ENTRY_SQL), "index-runs")), "index")
 
 
 def order_of(entry: tuple) -> tuple:
@@ -216,7 +216,7 @@ def read_captures(index: DataFrame) -> DataFrame:
                     rows = []
             yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    spread = index.select("archive", "start", "length", "place").repartition(F.col("archive"))
+    spread = one_by_one(index.select("archive", "start", "length", "place"), "archive")
     return spread.sortWithinPartitions("archive", "start").mapInArrow(read, RECORD_SQL)
 
 
