@@ -175,7 +175,7 @@ STREAM_LABEL_LISTINGS_SQL = (
 
 def stream_score_saved_model(spark: SparkSession, tables_dir: str, model: str = "full") -> DataFrame:
     """Each accepted message's nearest segment of a saved model, as the stream delivers it."""
-    m = read_models(spark, tables_dir)[model]
+    m = read_models(spark, tables_dir, model)[model]
     return _written_by_stream(spark, tables_dir, "scores", lambda accepted: score_one_model(
         accepted, m, ["partition", "offset", "product_id"]))
 

@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from shopseg.sources.tables import MODEL_CENTRES, read_table
 
-# Upper bound on saved centre rows brought to the driver for scoring.
-MAX_MODEL_ROWS = 10000
-
 MODEL_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("cluster", T.IntegerType()),
     T.StructField("features", T.ArrayType(T.StringType())),
@@ -45,11 +42,8 @@ class SavedModel:
 
 
 def load_models(table: DataFrame) -> dict[str, SavedModel]:
-    """Bring a (size-checked) model table to the driver, one ``SavedModel`` per model name."""
-    rows = table.select("model_name", "cluster", "features", "scaler_mean", "scaler_std", "centre") \
-        .limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"model table has more than {MAX_MODEL_ROWS} centre rows; score with fewer models")
+    """The models of a table, one ``SavedModel`` per model name; it should hold only those a job needs."""
+    rows = table.select("model_name", "cluster", "features", "scaler_mean", "scaler_std", "centre").collect()
     models: dict[str, SavedModel] = {}
     for r in sorted(rows, key=lambda r: (r["model_name"], r["cluster"])):
         m = models.get(r["model_name"])
@@ -61,8 +55,10 @@ def load_models(table: DataFrame) -> dict[str, SavedModel]:
     return models
 
 
-def read_models(spark: SparkSession, tables_dir: str) -> dict[str, SavedModel]:
-    return load_models(read_table(spark, tables_dir, MODEL_CENTRES))
+def read_models(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, SavedModel]:
+    """The saved models that ``names`` lists, or all."""
+    table = read_table(spark, tables_dir, MODEL_CENTRES)
+    return load_models(table.where(table.model_name.isin(*names)) if names else table)
 
 
 def model_rows(spark: SparkSession, name: str, features: list[str], scaler: tuple[list[float], list[float]],
