@@ -58,7 +58,7 @@ class PieceCache(dict):
 
     def learn(self, pieces: set[bytes]) -> None:
         """Afterwards all of ``pieces`` are present."""
-        new = list(pieces - self.keys())
+        new = [x for x in pieces if x not in self]  # subtracting keys would go through all that is held
         if self.held > CACHED_BYTES:
             self.clear()
             new, self.held = list(pieces), 0
