@@ -1,14 +1,11 @@
 """Distributed k-means (Lloyd's algorithm) for one table or for many groups at once.
 
-Rows never leave their tasks. Each round ships the current centres (at most
-``k`` per group) to every task, assigns each row to its nearest centre with
-native array expressions, and sums the rows by (group, cluster) with a
-partial-then-final aggregate. Only those per-cluster sums move: to the driver
-when the number of groups is within a checked limit (then the centres travel
-back as literals or a broadcast table), otherwise into a checkpointed table in
-the shared checkpoint folder that is joined by group key, which also cuts the
-lineage of the loop. A hot group costs nothing extra, because no step gathers
-a group's rows in one place.
+Rows never leave their tasks in a single fit. Each round ships the ``k`` centres to
+every task as literals, assigns each row to its nearest centre with native arithmetic,
+and sums the rows by cluster with a partial-then-final aggregate; only those sums
+reach the driver. A grouped fit may have any number of groups, so its centres lie in a
+written table that is joined by group key. Spark knows that table's size and
+broadcasts it while it is small.
 
 Start centres are chosen per group either by k-means++ seeding (a weighted
 draw by squared distance, with a hash of the row id as the random number, so
@@ -27,15 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopseg.operators.preparation import z_score
-from shopseg.session import checkpoint_root
+from shopseg.session import written
 
 GROUP = "_g"
 VEC = "_z"
 CENTRES = "_cents"
-
-# Largest number of groups whose centres are kept on the driver and broadcast;
-# beyond it centres live in a checkpointed table joined by group key.
-SMALL_GROUP_LIMIT = 20000
+NEAR = "_near"
 
 CENTRE_LIST = T.ArrayType(T.StructType([T.StructField("cid", T.IntegerType()),
                                         T.StructField("c", T.ArrayType(T.DoubleType()))]))
@@ -75,45 +69,42 @@ def _double_sql(v: float) -> str:
     return f"{float(v)!r}D"
 
 
-def _centre_literal(cents: list[tuple[int, list[float]]]) -> Column:
-    items = ", ".join(f"named_struct('cid', {int(cid)}, 'c', array({', '.join(_double_sql(v) for v in vec)}))"
-                      for cid, vec in cents)
-    return F.expr(f"array({items})").cast(CENTRE_LIST)
+def nearest_of(cents: list[tuple[int, list[float]]]) -> Column:
+    """Struct (d2, cid) of the nearest of a few known centres, as plain arithmetic; ties go to the lowest id."""
+    near = []
+    for cid, centre in cents:
+        gaps = [f"({VEC}[{i}] - {_double_sql(v)})" for i, v in enumerate(centre)]
+        near.append(f"named_struct('d2', {' + '.join(f'{g} * {g}' for g in gaps)}, 'cid', {int(cid)})")
+    return F.expr(f"array_min(array({', '.join(near)}))")
 
 
 class _DriverCentres:
-    """Centres of a bounded number of groups, held on the driver between rounds."""
+    """The centres of a single fit, held on the driver between rounds."""
 
-    def __init__(self, spark, group_type: T.DataType):
-        self.spark = spark
-        self.group_type = group_type
-        self.cents: dict = {}
+    def __init__(self):
+        self.cents: list[tuple[int, list[float]]] = []
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Rows of groups that have centres, with a ``_cents`` column."""
-        if len(self.cents) == 1:
-            (g, cents), = self.cents.items()
-            return rows.withColumn(CENTRES, _centre_literal(cents))
-        schema = T.StructType([T.StructField(GROUP, self.group_type), T.StructField(CENTRES, CENTRE_LIST)])
-        table = self.spark.createDataFrame([(g, [(cid, list(v)) for cid, v in c]) for g, c in self.cents.items()],
-                                           schema)
-        return rows.join(F.broadcast(table), GROUP, "inner")
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Rows with the struct ``_near`` (d2, cid) of their nearest centre; none while there is no centre."""
+        if self.cents:
+            return rows.withColumn(NEAR, nearest_of(self.cents))
+        return rows.withColumn(NEAR, F.expr("named_struct('d2', 0D, 'cid', 0)")).where(F.lit(False))
 
 
 class _TableCentres:
-    """Centres of many groups, kept in a checkpointed table and joined by group key."""
+    """The centres of a grouped fit, in a written table joined by group key."""
 
     def __init__(self):
         self.table: DataFrame | None = None
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.table, GROUP, "inner")
+    def near(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.table, GROUP).withColumn(NEAR, nearest_centre()).drop(CENTRES)
 
 
 def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: list[str] | None = None,
            k: int = 3, max_rounds: int = 20, seed: int = 42, init: str = "k-means++",
            order_col: str | None = None, standardize: bool = True, tol: float = 0.0,
-           relabel: bool = True) -> KMeansResult:
+           relabel: bool = True, start: list[list[float]] | None = None) -> KMeansResult:
     """Cluster ``df`` on ``features`` (per group when ``group_cols`` is given).
 
     Rows must have no null or NaN feature. With ``standardize`` the vectors are
@@ -122,7 +113,8 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
     with ``tol=0`` that is a fixed point, where every row's cluster mean is its
     nearest mean. With ``relabel``, empty clusters are dropped and the ids
     renumbered 0..m-1 per group. ``init`` is ``"k-means++"`` or ``"first"``
-    (the first distinct vectors by ``order_col``).
+    (the first distinct vectors by ``order_col``). ``start`` gives a single fit its first
+    centres; only those missing from ``k`` are chosen.
     """
     spark = df.sparkSession
     group_cols = list(group_cols or [])
@@ -136,23 +128,22 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
         F.count(F.lit(1)).alias("_n"),
         *[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(features)],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(features)])
-    stat_rows = stats.limit(SMALL_GROUP_LIMIT + 1).collect()
-    small = len(stat_rows) <= SMALL_GROUP_LIMIT
-    if small:
-        stats = spark.createDataFrame(stat_rows, stats.schema)
+    first = None
+    if group_cols:
+        stats = written(stats, "kmeans-scalers")
     else:
-        checkpoint_root(spark)
-        stats = stats.checkpoint(eager=True)
+        stat_rows = stats.collect()
+        stats = spark.createDataFrame(stat_rows, stats.schema)
+        first = stat_rows[0] if stat_rows else None
     scaler = stats.select(*[F.col(GROUP)[c].alias(c) for c in group_cols],
                           F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("scaler_mean"),
                           F.array(*[F.col(f"_s{i}") for i in range(dim)]).alias("scaler_std"))
     if standardize:
-        if small and len(stat_rows) == 1:
-            r = stat_rows[0]
-            vec = F.array(*[z_score(c, r[f"_m{i}"], r[f"_s{i}"]) for i, c in enumerate(features)])
+        if first:
+            vec = F.array(*[z_score(c, first[f"_m{i}"], first[f"_s{i}"]) for i, c in enumerate(features)])
             base = base.withColumn(VEC, vec)
         else:
-            joined = base.join(F.broadcast(stats) if small else stats, GROUP, "inner")
+            joined = base.join(stats, GROUP)
             vec = F.array(*[z_score(c, F.col(f"_m{i}"), F.col(f"_s{i}")) for i, c in enumerate(features)])
             base = joined.withColumn(VEC, vec).drop("_n", *[f"_m{i}" for i in range(dim)],
                                                     *[f"_s{i}" for i in range(dim)])
@@ -163,7 +154,9 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
     if order_col and order_col not in keep:
         keep.append(order_col)
     rows = base.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    store = _DriverCentres(spark, group_type) if small else _TableCentres()
+    store = _TableCentres() if group_cols else _DriverCentres()
+    if start:
+        store.cents = list(enumerate(start))
     try:
         _seed_centres(rows, store, k, init, seed, id_cols, order_col, dim)
         rounds, converged = 0, False
@@ -172,11 +165,8 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
             if moved is None or moved <= tol * tol:
                 converged = True
                 break
-        near = nearest_centre()
-        assigned = (store.attach(base).withColumn("_near", near)
-                    .withColumn("cluster", F.col("_near")["cid"])
-                    .withColumn("distance", F.sqrt(F.col("_near")["d2"]))
-                    .drop("_near", CENTRES))
+        assigned = (store.near(base).withColumn("cluster", F.col(NEAR)["cid"])
+                    .withColumn("distance", F.sqrt(F.col(NEAR)["d2"])).drop(NEAR))
         assignments, centres = _finish(spark, assigned, store, group_type, group_cols, relabel)
         assignments = assignments.select(*df.columns, "cluster", "distance")
         return KMeansResult(assignments, centres, rounds, converged, scaler)
@@ -185,21 +175,19 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
 
 
 def _seed_centres(rows, store, k, init, seed, id_cols, order_col, dim) -> None:
-    for j in range(k):
+    chosen = len(store.cents) if isinstance(store, _DriverCentres) else 0
+    for j in range(chosen, k):
         if j == 0:
             cand, weight = rows, F.lit(1.0)
         else:
-            cand = store.attach(rows)
-            cand = cand.withColumn("_d2", nearest_centre()["d2"]).where(F.col("_d2") > 0)
+            cand = store.near(rows).withColumn("_d2", F.col(NEAR)["d2"]).where(F.col("_d2") > 0)
             weight = F.col("_d2")
         if init == "first":
             pick = cand.groupBy(GROUP).agg(F.min_by(VEC, F.col(order_col)).alias("_c"))
         else:
             pick = cand.groupBy(GROUP).agg(F.max_by(VEC, F.log(_uniform(seed, j, id_cols)) / weight).alias("_c"))
         if isinstance(store, _DriverCentres):
-            for r in pick.collect():
-                cents = store.cents.setdefault(r[GROUP], [])
-                cents.append((len(cents), list(r["_c"])))
+            store.cents += [(j, list(r["_c"])) for r in pick.collect()]
         else:
             entry = F.array(F.struct(F.lit(0).alias("cid"), F.col("_c").alias("c"))).cast(CENTRE_LIST)
             if store.table is None:
@@ -210,33 +198,27 @@ def _seed_centres(rows, store, k, init, seed, id_cols, order_col, dim) -> None:
                 nxt = (store.table.join(pick, GROUP, "left")
                        .select(GROUP, F.when(F.col("_c").isNull(), F.col(CENTRES)).otherwise(grown)
                                .cast(CENTRE_LIST).alias(CENTRES)))
-            store.table = nxt.checkpoint(eager=True)
+            store.table = written(nxt, "kmeans-centres")
 
 
 def _lloyd_round(rows: DataFrame, store, dim: int) -> float | None:
     """One assign-and-average round; returns the largest squared move of any centre."""
-    assigned = store.attach(rows).select(GROUP, nearest_centre()["cid"].alias("cid"), VEC)
+    assigned = store.near(rows).select(GROUP, F.col(NEAR)["cid"].alias("cid"), VEC)
     means = assigned.groupBy(GROUP, "cid").agg(F.array(*[F.avg(F.col(VEC)[i]) for i in range(dim)]).alias("_m"))
     if isinstance(store, _DriverCentres):
-        new = {(r[GROUP], r["cid"]): list(r["_m"]) for r in means.collect()}
-        moved = 0.0
-        for g, cents in store.cents.items():
-            updated = []
-            for cid, old in cents:
-                m = new.get((g, cid))
-                if m is None:
-                    updated.append((cid, old))   # a centre without rows stays where it is
-                else:
-                    moved = max(moved, sum((a - b) * (a - b) for a, b in zip(m, old)))
-                    updated.append((cid, m))
-            store.cents[g] = updated
+        new = {r["cid"]: list(r["_m"]) for r in means.collect()}
+        updated = [(cid, new.get(cid, old)) for cid, old in store.cents]  # a centre without rows stays where it is
+        moved = max((sum((a - b) ** 2 for a, b in zip(m, old, strict=True))
+                     for (_, m), (_, old) in zip(updated, store.cents, strict=True)), default=0.0)
+        store.cents = updated
         return moved
     old = store.table.select(GROUP, F.inline(CENTRES))
     merged = old.join(means, [GROUP, "cid"], "left").select(
         GROUP, "cid", F.coalesce("_m", "c").alias("c"),
         squared_distance("coalesce(_m, c)", "c").alias("_mv"))
-    nxt = merged.groupBy(GROUP).agg(F.array_sort(F.collect_list(F.struct("cid", "c"))).cast(CENTRE_LIST).alias(CENTRES),
-                                    F.max("_mv").alias("_moved")).checkpoint(eager=True)
+    nxt = written(merged.groupBy(GROUP).agg(
+        F.array_sort(F.collect_list(F.struct("cid", "c"))).cast(CENTRE_LIST).alias(CENTRES),
+        F.max("_mv").alias("_moved")), "kmeans-centres")
     store.table = nxt.select(GROUP, CENTRES)
     return nxt.agg(F.max("_moved")).first()[0]
 
@@ -248,18 +230,11 @@ def _finish(spark, assigned: DataFrame, store, group_type, group_cols: list[str]
                            T.StructField("centre", T.ArrayType(T.DoubleType())),
                            T.StructField("n_rows", T.LongType()), T.StructField("_new", T.IntegerType())])
     if isinstance(store, _DriverCentres):
-        n = {(r[GROUP], r["cluster"]): r["n_rows"] for r in counts.collect()}
-        out = []
-        for g, cents in store.cents.items():
-            new_id = 0
-            for cid, vec in cents:
-                cnt = n.get((g, cid), 0)
-                if relabel and cnt == 0:
-                    continue
-                out.append((g, cid, list(vec), cnt, new_id if relabel else cid))
-                new_id += 1
+        n = {r["cluster"]: r["n_rows"] for r in counts.collect()}
+        held = [(cid, vec) for cid, vec in store.cents if n.get(cid) or not relabel]
+        out = [((0,), cid, vec, n.get(cid, 0), i if relabel else cid) for i, (cid, vec) in enumerate(held)]
         table = spark.createDataFrame(out, schema)
-        mapping = F.broadcast(table.select(GROUP, "cluster", "_new"))
+        mapping = F.broadcast(table.select(GROUP, "cluster", "_new"))  # k rows
     else:
         flat = store.table.select(GROUP, F.inline(CENTRES)).withColumnRenamed("cid", "cluster").withColumnRenamed(
             "c", "centre")
@@ -269,7 +244,7 @@ def _finish(spark, assigned: DataFrame, store, group_type, group_cols: list[str]
             table = table.withColumn("_new", F.expr(f"cast(rank() over (partition by {GROUP} order by cluster) - 1 as int)"))
         else:
             table = table.withColumn("_new", F.col("cluster"))
-        table = table.checkpoint(eager=True)
+        table = written(table, "kmeans-clusters")
         mapping = table.select(GROUP, "cluster", "_new")
     if relabel:
         assigned = assigned.join(mapping, [GROUP, "cluster"]).drop("cluster").withColumnRenamed("_new", "cluster")

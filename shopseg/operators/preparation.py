@@ -98,11 +98,10 @@ def standardize(df: DataFrame, features: list[str], prefix: str = "z_") -> DataF
 def impute_means_by_group(df: DataFrame, group_col: str, features: list[str] = TRAINING_FEATURES) -> DataFrame:
     """Fill null and NaN with the mean over the row's own group (e.g. its snapshot).
 
-    The per-group means form a small table (one row per group) that is
-    broadcast back, so no group's rows are gathered in one task.
+    The per-group means form a table of one row per group, which is joined back.
     """
     means = df.groupBy(group_col).agg(*[F.avg(_value(c)).alias(f"_mean_{c}") for c in features])
-    joined = df.join(F.broadcast(means), group_col, "inner")
+    joined = df.join(means, group_col)
     filled = joined.withColumns({c: F.coalesce(_value(c), F.col(f"_mean_{c}")) for c in features})
     return filled.drop(*[f"_mean_{c}" for c in features])
 

@@ -4,37 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopseg.sources.models import SavedModel
 
-SCORE_TYPE = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())])
-
 
 def _d(v: float) -> str:
     return f"{float(v)!r}D"
 
 
 def score_expr(model: SavedModel) -> Column:
-    """Struct (cluster, distance) of a row under ``model``; null fields when a feature is null or NaN.
+    """Struct (d2, cluster, distance) of a row under ``model``; null fields when a feature is null or NaN.
 
     z_i = (x_i - mean_i) / std_i (0 where std_i is 0), in the model's feature
     order; the nearest centre wins, ties to the lowest cluster id.
     """
     xs = [f"CAST(`{f}` AS DOUBLE)" for f in model.features]
     valid = " AND ".join(f"({x} IS NOT NULL AND NOT isnan({x}))" for x in xs)
-    zs = []
-    for x, m, s in zip(xs, model.mean, model.std):
-        zs.append("0D" if not s else f"(({x} - {_d(m)}) / {_d(s)})")
-    z = f"array({', '.join(zs)})"
-    cents = ", ".join(f"named_struct('cid', {int(cid)}, 'c', array({', '.join(_d(v) for v in c)}))"
-                      for cid, c in model.centres)
-    d2 = "aggregate(zip_with(e.c, zv, (a, b) -> (a - b) * (a - b)), 0D, (acc, v) -> acc + v)"
-    near = (f"array_min(transform(array({cents}), e -> named_struct('d2', {d2}, 'cid', e.cid)))")
-    expr = (f"CASE WHEN {valid} THEN named_struct('cluster', CAST(near.cid AS INT), 'distance', sqrt(near.d2)) END")
-    # Bind the z vector and the nearest centre once with lambdas over single-element arrays.
-    full = (f"transform(array({z}), zv -> transform(array({near}), near -> {expr})[0])[0]")
-    return F.expr(full).cast(SCORE_TYPE)
+    zs = ["0D" if not s else f"(({x} - {_d(m)}) / {_d(s)})" for x, m, s in zip(xs, model.mean, model.std, strict=True)]
+    near = []
+    for cid, centre in model.centres:
+        gaps = [f"({z} - {_d(v)})" for z, v in zip(zs, centre, strict=True)]
+        d2 = " + ".join(f"{g} * {g}" for g in gaps)
+        near.append(f"named_struct('d2', {d2}, 'cluster', {int(cid)}, 'distance', sqrt({d2}))")
+    return F.expr(f"CASE WHEN {valid} THEN array_min(array({', '.join(near)})) END")
 
 
 def score_all_models(df: DataFrame, models: dict[str, SavedModel], keep: list[str]) -> DataFrame:

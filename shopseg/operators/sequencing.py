@@ -101,3 +101,22 @@ def explode_snapshots(positioned: DataFrame, cutoffs: dict[str, int], position_c
     names = F.array(*[F.when(p <= F.lit(cutoffs[s]), F.lit(s)) for s in SNAPSHOT_NAMES if s in cutoffs])
     return (positioned.withColumn(out_col, F.explode(F.filter(names, lambda x: x.isNotNull())))
             .where(F.col(out_col).isNotNull()))
+
+
+#: Positions of the log that one task goes through for a series.
+STRETCH = 100_000
+
+
+def with_previous(rows: DataFrame, series: list[str], value: str, out_col: str, order: str = "arrival_seq") -> DataFrame:
+    """Adds the ``value`` of the row before, by the whole number ``order``, in the same series; null for its first.
+
+    It is looked up within a stretch of the order, and for the first row of a stretch
+    among the last values of earlier ones. So a series with very many rows is spread over
+    many tasks. ``value`` must not be null.
+    """
+    rows = rows.withColumn("_stretch", F.floor(F.col(order) / STRETCH))
+    last = rows.groupBy(*series, "_stretch").agg(F.max_by(value, order).alias("_last"))
+    carried = F.lag("_last").over(Window.partitionBy(*series).orderBy("_stretch"))
+    before = F.lag(value).over(Window.partitionBy(*series, "_stretch").orderBy(order))
+    return (rows.join(last.withColumn("_carried", carried).drop("_last"), [*series, "_stretch"])
+            .withColumn(out_col, F.coalesce(before, "_carried")).drop("_stretch", "_carried"))

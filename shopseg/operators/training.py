@@ -33,7 +33,7 @@ def train_segments(prepared: DataFrame, id_cols: list[str], features: list[str]
                  tol=0.0)
     profile = profile_clusters(fit.assignments, features, group_cols)
     keys = group_cols + ["cluster"]
-    result = (profile.join(F.broadcast(fit.centres.select(*keys, "centre")), keys, "inner")
+    result = (profile.join(fit.centres.select(*keys, "centre"), keys)
               .select(*group_cols, F.col("cluster").cast("int"), F.col("n_rows").cast("bigint"), "centre",
                       *[f"avg_{c}" for c in features]))
     return result, fit

@@ -6,25 +6,35 @@ import functools
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label, top_category
 from shopseg.operators import preparation as prep
+from shopseg.operators.cleaning import clean_listings as clean_lines
+from shopseg.operators.cleaning import to_listing_records
 from shopseg.operators.kmeans import kmeans
 from shopseg.operators.scoring import score_one_model
 from shopseg.operators.sequencing import assign_positions
 from shopseg.operators.training import train_segments
+from shopseg.plans.export_jobs import encode_records
 from shopseg.plans.log_jobs import STANDARDIZE_FEATURES_SQL, prepared_features, snapshot_rows
 from shopseg.plans.model_jobs import cluster_stats_documents
+from shopseg.plans.topic_jobs import accepted_messages
 from shopseg.schema import TRAINING_FEATURES, require_columns
-from shopseg.session import scratch_path
+from shopseg.session import scratch_path, written
 from shopseg.sources.models import SavedModel, model_rows, save_model_table, write_json_documents
-from shopseg.sources.tables import LISTING_RECORDS, read_table
+from shopseg.sources.tables import LISTING_EXPORT, LISTING_RECORDS, TOPIC_MESSAGES, read_table, table_path
+from shopseg.sources.topic import envelope_file_stream, publish_to_files
+from shopseg.streaming.ingest import IngestPaths, finalize_snapshots, run_ingest
 
 FEATURES = TRAINING_FEATURES
 PROFILE_COLUMNS = ["cluster", "n_rows", "centre"] + [f"avg_{c}" for c in FEATURES]
+SNAPSHOT_PROFILE = ("snapshot string, cluster int, n_rows bigint, centre array<double>, "
+                    + ", ".join(f"avg_{c} double" for c in FEATURES))
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +200,7 @@ def train_grouped_snapshots(snaps: DataFrame, id_col: str, k: int = 3, seed: int
     trained = [r[0] for r in profile.select("snapshot").distinct().collect()]
     status += [(s, "trained") for s in trained]
     if folder:
-        models = (fit.centres.join(F.broadcast(fit.scaler), "snapshot")
+        models = (fit.centres.join(fit.scaler, "snapshot")
                   .select(F.col("snapshot").alias("model_name"), F.col("cluster").cast("int"),
                           F.array(*[F.lit(c) for c in FEATURES]).alias("features"), "scaler_mean",
                           F.transform("scaler_std", lambda x: F.coalesce(x, F.lit(0.0))).alias("scaler_std"),
@@ -212,17 +222,12 @@ def train_progressive_segments(spark: SparkSession, tables_dir: str, folder: str
     return profile
 
 
-def train_on_milestones(spark: SparkSession, tables_dir: str, expected: int | None = None,
-                        folder: str | None = None) -> DataFrame:
-    """Snapshots cut while streaming the topic, each trained, profiled and saved when it is written.
+def train_while_ingesting(spark: SparkSession, topic_path: str, expected: int,
+                          folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """Streams stored messages into a log and trains on each snapshot when it is written.
 
-    A snapshot that the final count changes is written and trained again. Models and
-    profiles lie under ``folder``, by snapshot. Without accepted records there is no row.
+    Gives the profile of each snapshot's segments and how many records each snapshot has.
     """
-    from shopseg.plans.topic_jobs import accepted_messages, stream_topic_into_log
-    from shopseg.streaming.ingest import finalize_snapshots
-    expected = expected or accepted_messages(spark, tables_dir)
-    folder = folder or scratch_path(spark, "milestones")
     profiles: dict[str, DataFrame] = {}
 
     def train(name: str, path: str) -> None:
@@ -231,16 +236,116 @@ def train_on_milestones(spark: SparkSession, tables_dir: str, expected: int | No
         profiles[name] = train_snapshot(rows, model_path=f"{folder}/models/{name}", overwrite=True, name=name,
                                         profile_path=f"{folder}/profiles/{name}-{uuid.uuid4().hex[:8]}")
 
-    paths = stream_topic_into_log(spark, tables_dir, limit=expected, expected=expected, on_snapshot=train)
-    finalize_snapshots(spark, paths, expected, on_snapshot=train)
-    none = spark.createDataFrame([], T.StructType([T.StructField("snapshot", T.StringType())]))
+    paths = IngestPaths.under(scratch_path(spark, "ingest"))
+    run_ingest(envelope_file_stream(spark, topic_path), paths, limit=expected, expected=expected, on_snapshot=train)
+    sizes = finalize_snapshots(spark, paths, expected, on_snapshot=train)
     named = [profile.select(F.lit(name).alias("snapshot"), "*") for name, profile in profiles.items()]
-    return functools.reduce(DataFrame.unionByName, named) if named else none
+    return functools.reduce(DataFrame.unionByName, named, spark.createDataFrame([], SNAPSHOT_PROFILE)), sizes
+
+
+def train_on_milestones(spark: SparkSession, tables_dir: str, expected: int | None = None,
+                        folder: str | None = None) -> DataFrame:
+    """Snapshots cut while streaming the topic, each trained, profiled and saved when it is written.
+
+    A snapshot that the final count changes is written and trained again. Models and
+    profiles lie under ``folder``, by snapshot. Without accepted records there is no row.
+    """
+    expected = expected or accepted_messages(spark, tables_dir)
+    return train_while_ingesting(spark, table_path(tables_dir, TOPIC_MESSAGES), expected,
+                                 folder or scratch_path(spark, "milestones"))[0]
+
+
+def run_export_to_models(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The whole flow on a raw export: publish it, ingest the topic, cut three snapshots and train on each.
+
+    The topic has one partition, so records arrive in the order of the export's lines.
+    Topic, models and profiles lie under ``folder``, a new one if none is given.
+    """
+    folder = folder or scratch_path(spark, "export-to-models")
+    export = read_table(spark, tables_dir, LISTING_EXPORT)
+    messages = encode_records(to_listing_records(clean_lines(export), None)).select("row_no", "key", "value")
+    publish_to_files(messages, f"{folder}/topic", "listings", "row_no", partitions=1)
+    profile, sizes = train_while_ingesting(spark, f"{folder}/topic", export.count(), folder)
+    rows = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("snapshot")] if sizes else F.lit(None)
+    return profile.select("snapshot", "cluster", rows.cast("bigint").alias("snapshot_rows"), *PROFILE_COLUMNS[1:])
+
+
+def squared_gap(cols: list[str], centre: list[float]) -> Column:
+    """Squared distance of a row's ``cols`` to a known centre."""
+    return functools.reduce(Column.__add__, ((F.col(c) - v) * (F.col(c) - v) for c, v in zip(cols, centre, strict=True)))
+
+
+def choose_segment_count(spark: SparkSession, tables_dir: str, most: int = 8, seed: int = 42,
+                         max_rounds: int = 300) -> DataFrame:
+    """Cost and silhouette of the training features in 2 to ``most`` segments; ``best`` has the highest silhouette.
+
+    Each fit starts from the centres of the one before and one more, so that the cost never
+    rises. A row's mean squared distance to a cluster's rows is that to the centre plus
+    the cluster's own mean squared distance, so no rows are paired.
+    """
+    zcols = [f"z_{c}" for c in FEATURES]
+    z = written(prep.standardize(prepared_features(spark, tables_dir), FEATURES).select("arrival_seq", *zcols), "z-scores")
+    centres, rows = None, []
+    for k in range(2, most + 1):
+        fit = kmeans(z, zcols, ["arrival_seq"], k=k, seed=seed, max_rounds=max_rounds, standardize=False, tol=1e-6,
+                     start=centres)
+        centres = [list(r["centre"]) for r in fit.centres.orderBy("cluster").collect()]
+        d2 = F.col("distance") * F.col("distance")
+        held = {r["cluster"]: r for r in fit.assignments.groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("n"), F.avg(d2).alias("spread"), F.sum(d2).alias("cost")).collect()}
+        score = None
+        if len(centres) > 1:
+            to_rows = [squared_gap(zcols, c) + held[i]["spread"] for i, c in enumerate(centres)]
+            own, other = F.lit(None).cast("double"), [F.when(F.col("cluster") != i, x) for i, x in enumerate(to_rows)]
+            for i, x in enumerate(to_rows):
+                n = held[i]["n"]
+                own = F.when(F.col("cluster") == i, x * n / (n - 1) if n > 1 else F.lit(None)).otherwise(own)
+            pairs = fit.assignments.select(own.alias("a"), (F.least(*other)).alias("b"))
+            # A row alone in its cluster has no ``a`` and counts 0.
+            score = pairs.agg(F.avg(F.when(F.greatest("a", "b") > 0, F.coalesce(
+                (F.col("b") - F.col("a")) / F.greatest("a", "b"), F.lit(0.0))).otherwise(0.0))).first()[0]
+        rows.append((k, sum(r["n"] for r in held.values()), centres, sum(r["cost"] for r in held.values()), score))
+    best = max((r for r in rows if r[4] is not None), key=lambda r: (r[4], -r[0]), default=None)
+    return spark.createDataFrame([(*r, r is best) for r in rows], "k int, n_rows bigint, centres array<array<double>>, "
+                                 "cost double, silhouette double, best boolean")
+
+
+def fit_ml_pipeline(log: DataFrame, p: int | None = None, k: int = 3, seed: int = 42) -> PipelineModel:
+    """Imputing means, standardiser and clusters of the first ``p`` records as one model of Spark ML.
+
+    The discount filter holds for training only, so the model scores every row.
+    """
+    require_columns(log, ["arrival_seq", *FEATURES])
+    rows = _first_rows(log.select("arrival_seq", *(F.col(c).cast("double").alias(c) for c in FEATURES)), p)
+    filled = [f"{c}_filled" for c in FEATURES]
+    imputer = Imputer(inputCols=FEATURES, outputCols=filled).fit(rows)
+    prepared = written(prep.filter_valid_discount(imputer.transform(rows), "discount_percentage_filled"), "prepared")
+    fitted = Pipeline(stages=[
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
+        # Many steps of seeding find every distinct vector where there are few.
+        KMeans(featuresCol="scaled", predictionCol="cluster", k=k, seed=seed, maxIter=300, tol=1e-6, initSteps=10),
+    ]).fit(prepared)
+    return PipelineModel([imputer, *fitted.stages])
+
+
+def train_with_spark_ml(spark: SparkSession, tables_dir: str, p: int | None = None, path: str | None = None,
+                        overwrite: bool = False) -> DataFrame:
+    """Segments of every logged listing by a saved Spark ML model, which loads without this library.
+
+    The model is saved at ``path``, a new one if none is given; an older one is only replaced with ``overwrite``.
+    """
+    log = records(spark, tables_dir)
+    path = path or scratch_path(spark, "ml-model")
+    writer = fit_ml_pipeline(log, p).write()
+    (writer.overwrite() if overwrite else writer).save(path)
+    rows = log.select("arrival_seq", *(F.col(c).cast("double").alias(c) for c in FEATURES))
+    return PipelineModel.load(path).transform(rows).select("arrival_seq", "cluster")
 
 
 def fit_kmeans_on_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42,
                          k: int = 3) -> DataFrame:
-    """Fit segments on a seeded random sample of the prepared log, then assign every prepared listing.
+    """Fit segments on a seeded random sample of the prepared log, then assign every logged listing.
 
     The sample's scaler and centres form a model that scores all rows in one
     pass, so the fit's cost follows the sample size, not the log size.
@@ -252,4 +357,5 @@ def fit_kmeans_on_sample(spark: SparkSession, tables_dir: str, fraction: float =
     model = SavedModel("sample", FEATURES, list(scaler["scaler_mean"]),
                        [s or 0.0 for s in scaler["scaler_std"]],
                        sorted((r["cluster"], list(r["centre"])) for r in fit.centres.collect()))
-    return score_one_model(prepared, model, ["arrival_seq"])
+    log = records(spark, tables_dir).select("arrival_seq", *FEATURES)
+    return score_one_model(prep.impute_means(log, FEATURES), model, ["arrival_seq"])

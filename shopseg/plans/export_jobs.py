@@ -17,6 +17,7 @@ from shopseg.plans import sqltext as S
 from shopseg.schema import EXPORT_COLUMNS, TEXT_FIELDS, TRAINING_FEATURES
 from shopseg.session import scratch_path
 from shopseg.sources.export import raw_listings
+from shopseg.sources.log import append_once, export_fingerprint
 from shopseg.sources.topic import publish_to_files
 from shopseg.sources.tables import LISTING_EXPORT, read_table
 
@@ -141,12 +142,12 @@ def publish_listing_export(spark: SparkSession, tables_dir: str, send_time: dt.d
     return messages
 
 
-def backfill_log_from_export(spark: SparkSession, tables_dir: str,
-                             load_time: dt.datetime | None = None) -> DataFrame:
+def backfill_log_from_export(spark: SparkSession, tables_dir: str, load_time: dt.datetime | None = None,
+                             folder: str | None = None) -> DataFrame:
     """Export lines cleaned, stamped with ``load_time`` and numbered after the existing arrival log.
 
-    This is the set of rows a backfill appends; ``sources.log.append_once``
-    writes them to a log table and records the export so a rerun is a no-op.
+    They are appended to the log in ``folder``, a new one if none is given. Its ledger
+    records the export, so loading the same one again appends nothing.
     """
     from shopseg.operators.sequencing import assign_positions
     from shopseg.sources.tables import LISTING_RECORDS
@@ -154,7 +155,10 @@ def backfill_log_from_export(spark: SparkSession, tables_dir: str,
     last = read_table(spark, tables_dir, LISTING_RECORDS).agg(F.max("arrival_seq")).first()[0] or 0
     records = to_listing_records(clean_lines(export), load_time or dt.datetime.now())
     numbered = assign_positions(records, ["row_no"], "_rank")
-    return numbered.select("row_no", (F.col("_rank") + F.lit(last)).alias("seq"), *EXPORT_COLUMNS, "timestamp")
+    rows = numbered.select("row_no", (F.col("_rank") + F.lit(last)).alias("seq"), *EXPORT_COLUMNS, "timestamp")
+    folder = folder or scratch_path(spark, "backfill")
+    append_once(spark, rows, f"{folder}/log", f"{folder}/ledger", export_fingerprint(export))
+    return rows
 
 
 def segment_catalogue_from_export(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42,

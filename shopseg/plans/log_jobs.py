@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label, top_category
 from shopseg.operators import preparation as prep
+from shopseg.operators.cleaning import clean_listings
 from shopseg.operators.sequencing import (SNAPSHOT_NAMES, batch_numbers, explode_snapshots, positions_and_total,
-                                          third_cutoffs)
+                                          third_cutoffs, with_previous)
 from shopseg.plans import sqltext as S
-from shopseg.plans.export_jobs import encode_records
-from shopseg.schema import RECORD_FIELDS, TRAINING_FEATURES
+from shopseg.plans.export_jobs import CLEAN_LISTINGS_SQL, encode_records
+from shopseg.schema import EXPORT_COLUMNS, RECORD_FIELDS, TEXT_FIELDS, TRAINING_FEATURES
 from shopseg.session import scratch_path
-from shopseg.sources.snapshots import read_snapshot_csv, write_snapshot_csv
-from shopseg.sources.tables import LISTING_RECORDS, read_table
+from shopseg.sources.snapshots import read_snapshot_csv, write_snapshot_csv, write_snapshots
+from shopseg.sources.tables import LISTING_EXPORT, LISTING_RECORDS, read_table
+from shopseg.sources.topic import publish_to_files
 
 FEATURES = TRAINING_FEATURES
 
@@ -119,9 +121,13 @@ def snapshot_rows(log: DataFrame, order_col: str = "arrival_seq") -> DataFrame:
     return explode_snapshots(positioned, third_cutoffs(n))
 
 
-def snapshot_listing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The small, medium and full cumulative snapshots of the log (first third, two thirds, all)."""
-    snaps = snapshot_rows(records(spark, tables_dir).select("arrival_seq", "product_id"))
+def snapshot_listing_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The small, medium and full cumulative snapshots of the log (first third, two thirds, all).
+
+    Each is written with all record fields to ``folder``, a new one if none is given, in place of the older one.
+    """
+    snaps = snapshot_rows(records(spark, tables_dir).select("arrival_seq", *RECORD_FIELDS))
+    write_snapshots(snaps, folder or scratch_path(spark, "snapshots"))
     return snaps.select("snapshot", "arrival_seq", "position", "product_id")
 
 
@@ -231,10 +237,14 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
                                          F.col("n_values").cast("bigint"))
 
 
-def encode_listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each logged record as a topic message: product id key and UTF-8 JSON value of its 17 fields."""
-    df = records(spark, tables_dir)
-    return encode_records(df).select("arrival_seq", "key", "value")
+def encode_listing_messages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Each logged record as a topic message: product id key and UTF-8 JSON value of its 17 fields.
+
+    The messages are published by arrival to the topic's files in ``folder``, a new one if none is given.
+    """
+    messages = encode_records(records(spark, tables_dir)).select("arrival_seq", "key", "value")
+    publish_to_files(messages, folder or scratch_path(spark, "topic"), "listings", "arrival_seq")
+    return messages
 
 
 def export_snapshot_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -272,29 +282,17 @@ EXPORT_SNAPSHOT_CSV_SQL = (f"WITH {_SNAP_CTE} SELECT snapshot, arrival_seq, " +
 
 
 WATCHED = ["discounted_price", "actual_price", "discount_percentage", "rating", "rating_count"]
-#: Positions of the log that one task goes through for a product and field.
-HISTORY_STRETCH = 100_000
 
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every change of a price, discount, rating or review count that the log records for a product.
-
-    The value before is looked up within a stretch of the log, and for the first
-    record of a stretch among the last values of earlier ones. So a product with very
-    many records is spread over many tasks.
-    """
+    """Every change of a price, discount, rating or review count that the log records for a product."""
     fields = F.explode(F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("value"))
                                  for c in WATCHED))).alias("f")
     log = records(spark, tables_dir).where("product_id IS NOT NULL")
     values = (log.select("product_id", "arrival_seq", "timestamp", fields)
               .select("product_id", "arrival_seq", "timestamp", "f.field", "f.value")
-              .where("value IS NOT NULL AND NOT isnan(value)")
-              .withColumn("stretch", F.floor(F.col("arrival_seq") / HISTORY_STRETCH)))
-    series = ["product_id", "field"]
-    last = values.groupBy(*series, "stretch").agg(F.max_by("value", "arrival_seq").alias("last"))
-    last = last.withColumn("carried", F.lag("last").over(Window.partitionBy(*series).orderBy("stretch"))).drop("last")
-    before = F.lag("value").over(Window.partitionBy(*series, "stretch").orderBy("arrival_seq"))
-    changes = values.join(last, [*series, "stretch"]).withColumn("old_value", F.coalesce(before, "carried"))
+              .where("value IS NOT NULL AND NOT isnan(value)"))
+    changes = with_previous(values, ["product_id", "field"], "value", "old_value")
     return changes.where("old_value <> value").select("arrival_seq", "field", "product_id", "timestamp", "old_value",
                                                       F.col("value").alias("new_value"))
 
@@ -305,3 +303,45 @@ PRODUCT_HISTORY_SQL = (
         for c in WATCHED) + "), o AS (SELECT *, lag(value) OVER (PARTITION BY product_id, field ORDER BY arrival_seq) AS "
     "old_value FROM v WHERE value IS NOT NULL AND NOT isnan(value)) SELECT arrival_seq, field, product_id, timestamp, "
     "old_value, value AS new_value FROM o WHERE old_value <> value")
+
+
+COMPARED = EXPORT_COLUMNS[1:]
+
+
+def compare_export_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a new export would change: each product is new, gone, changed or the same, and in which fields.
+
+    A product's last export line is held against its last record. A number that the log
+    lacks counts as 0, since cleaning stores missing numbers so.
+    """
+    def latest(rows: DataFrame, order: str) -> DataFrame:
+        fields = F.struct(*(F.col(c) if c in TEXT_FIELDS else F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)),
+                                                                         F.lit(0.0)).alias(c) for c in COMPARED))
+        return rows.groupBy("product_id").agg(F.max(order).alias(order), F.max_by(fields, order).alias(f"_{order}"))
+
+    export = latest(clean_listings(read_table(spark, tables_dir, LISTING_EXPORT)), "row_no")
+    both = export.join(latest(records(spark, tables_dir), "arrival_seq"), "product_id", "full")
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"_row_no.{c}").eqNullSafe(F.col(f"_arrival_seq.{c}")), F.lit(c)) for c in COMPARED)))
+    both = both.withColumn("changed_fields", F.when(F.col("row_no").isNotNull() & F.col("arrival_seq").isNotNull(),
+                                                    differing))
+    status = (F.when(F.col("arrival_seq").isNull(), "new").when(F.col("row_no").isNull(), "gone")
+              .when(F.size("changed_fields") > 0, "changed").otherwise("same"))
+    return both.select("product_id", "row_no", "arrival_seq", status.alias("status"), "changed_fields")
+
+
+def _differs(c: str) -> str:
+    if c in TEXT_FIELDS:
+        return f"e.{c} IS DISTINCT FROM l.{c}"
+    return f"e.{c} <> coalesce({_nan_null(f'CAST(l.{c} AS DOUBLE)')}, 0)"
+
+
+COMPARE_EXPORT_WITH_LOG_SQL = (
+    f"WITH c AS ({CLEAN_LISTINGS_SQL}), e AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY "
+    "row_no DESC) = 1), l AS (SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY "
+    "arrival_seq DESC) = 1), b AS (SELECT coalesce(e.product_id, l.product_id) AS product_id, row_no, arrival_seq, "
+    "CASE WHEN row_no IS NOT NULL AND arrival_seq IS NOT NULL THEN list_filter(["
+    + ", ".join(f"CASE WHEN {_differs(c)} THEN '{c}' END" for c in COMPARED)
+    + "], lambda x: x IS NOT NULL) END AS changed_fields FROM e FULL JOIN l ON e.product_id = l.product_id) "
+    "SELECT product_id, row_no, arrival_seq, CASE WHEN arrival_seq IS NULL THEN 'new' WHEN row_no IS NULL THEN 'gone' "
+    "WHEN len(changed_fields) > 0 THEN 'changed' ELSE 'same' END AS status, changed_fields FROM b")

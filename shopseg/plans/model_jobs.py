@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label
 from shopseg.operators.cleaning import clean_listings as clean_lines
 from shopseg.operators.scoring import score_all_models, score_expr, score_one_model
+from shopseg.operators.sequencing import with_previous
 from shopseg.plans import sqltext as S
 from shopseg.schema import TRAINING_FEATURES
 from shopseg.sources.models import read_models, write_json_documents
@@ -186,3 +187,22 @@ def _export_scored_sql() -> str:
 
 
 SCORE_LISTING_EXPORT_SQL = _export_scored_sql()
+
+
+def segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often products move from one segment of a saved model to another, from record to record."""
+    log = read_table(spark, tables_dir, LISTING_RECORDS)
+    scored = score_all_models(log, read_models(spark, tables_dir), ["arrival_seq", "product_id"]).where(
+        "cluster IS NOT NULL AND product_id IS NOT NULL")
+    moves = with_previous(scored, ["model_name", "product_id"], "cluster", "from_cluster").where("from_cluster IS NOT NULL")
+    counts = moves.groupBy("model_name", "from_cluster", F.col("cluster").alias("to_cluster")).agg(
+        F.count(F.lit(1)).alias("steps"), F.count_distinct("product_id").alias("products"))
+    return counts.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("model_name", "from_cluster")))
+
+
+SEGMENT_MOVES_SQL = (
+    f"WITH {_SCORED_CTE}, o AS (SELECT model_name, product_id, cluster AS to_cluster, lag(cluster) OVER (PARTITION BY "
+    "model_name, product_id ORDER BY arrival_seq) AS from_cluster FROM scored JOIN listing_records USING (arrival_seq) "
+    "WHERE cluster IS NOT NULL) SELECT model_name, from_cluster, to_cluster, count(*) AS steps, "
+    "count(DISTINCT product_id) AS products, count(*) / sum(count(*)) OVER (PARTITION BY model_name, from_cluster) AS share "
+    "FROM o WHERE from_cluster IS NOT NULL GROUP BY 1, 2, 3")

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopseg.sources.tables import read_written
+
 
 def export_fingerprint(export: DataFrame) -> str:
     """An order-independent fingerprint of an export: row count and sums of two row hashes."""
@@ -26,24 +27,16 @@ def export_fingerprint(export: DataFrame) -> str:
     return f"{row['n']}-{row['a']}-{row['b']}"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+LEDGER_SCHEMA = T.StructType([T.StructField("load_id", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
+                              T.StructField("n_rows", T.LongType())])
 
 
 def append_once(spark: SparkSession, rows: DataFrame, log_path: str, ledger_path: str, load_id: str) -> bool:
     """Append ``rows`` (with ``seq``) to the log under ``load_id`` unless that load is in the ledger."""
-    ledger = _read(spark, ledger_path)
-    if ledger is not None and not ledger.where(F.col("load_id") == load_id).isEmpty():
+    if not read_written(spark, ledger_path, LEDGER_SCHEMA).where(F.col("load_id") == load_id).isEmpty():
         return False
-    out = rows.withColumnRenamed("seq", "arrival_seq").withColumn("load_id", F.lit(load_id))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-     .parquet(log_path))
-    entry = spark.createDataFrame([(load_id, dt.datetime.now(dt.timezone.utc), rows.count())],
-                                  T.StructType([T.StructField("load_id", T.StringType()),
-                                                T.StructField("loaded_at", T.TimestampType()),
-                                                T.StructField("n_rows", T.LongType())]))
+    (rows.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(log_path))
+    entry = spark.createDataFrame([(load_id, dt.datetime.now(dt.timezone.utc), rows.count())], LEDGER_SCHEMA)
     entry.write.mode("append").parquet(ledger_path)
     return True

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,22 +43,7 @@ def read_snapshot_csv(spark: SparkSession, path: str, extra_schema=None) -> Data
     return rows.withColumns({c: F.regexp_replace(c, r"^\\", "") for c, kind in rows.dtypes if kind == "string"})
 
 
-def write_snapshot_table(rows: DataFrame, path: str) -> bool:
-    """Replace the Parquet snapshot at ``path``; an empty snapshot writes nothing and keeps the old one."""
-    if rows.isEmpty():
-        return False
-    rows.write.mode("overwrite").parquet(path)
-    return True
-
-
-def write_snapshots(snapshots: DataFrame, folder: str, fmt: str = "parquet", name_col: str = "snapshot") -> list[str]:
-    """Write each named snapshot of ``snapshots`` to ``folder/<name>``, replacing older ones."""
-    written = []
-    names = [r[0] for r in snapshots.select(name_col).distinct().collect()]
-    for name in sorted(names):
-        rows = snapshots.where(F.col(name_col) == name).drop(name_col)
-        path = os.path.join(folder, name)
-        ok = write_snapshot_csv(rows, path) if fmt == "csv" else write_snapshot_table(rows, path)
-        if ok:
-            written.append(path)
-    return written
+def write_snapshots(snapshots: DataFrame, folder: str) -> None:
+    """Write the rows of each ``snapshot`` to its part of ``folder``, replacing the older one; without rows, nothing."""
+    (snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
+     .parquet(folder))

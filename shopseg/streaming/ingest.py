@@ -109,13 +109,14 @@ class ListingIngest:
                 self.paths.ledger, batch_id)
         finally:
             decoded.unpersist()
-        self.enough = self.limit is not None and before + n >= self.limit
         for name, cut in (milestone_cutoffs(self.expected) if self.expected else {}).items():
             if before < cut <= before + n:
                 path = os.path.join(self.paths.snapshots, name)
                 write_snapshot(read_written(spark, self.paths.log, LOG_SCHEMA), cut, path)
                 if self.on_snapshot:
                     self.on_snapshot(name, path)
+        # Last, since the stream is stopped as soon as this is set.
+        self.enough = self.limit is not None and before + n >= self.limit
 
 
 def run_ingest(source: DataFrame, paths: IngestPaths, limit: int | None = None, expected: int | None = None,

@@ -88,10 +88,7 @@ def test_requests_are_clustered_alone(spark):
     assert isinstance(out, pd.DataFrame)
 
 
-def test_many_groups_path_matches_the_laws(spark, monkeypatch):
-    """Above the driver limit, centres live in checkpointed tables joined by group key."""
-    import shopseg.operators.kmeans as km
-    monkeypatch.setattr(km, "SMALL_GROUP_LIMIT", 1)
+def test_centres_of_a_grouped_fit_count_its_rows(spark):
     rows = [(i, f"g{i % 4}", float((i * 7) % 13), float((i * 3) % 5)) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, g string, a double, b double")
     fit = kmeans(df, ["a", "b"], ["id"], group_cols=["g"])
