@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shopseg.llm.common import stored, table
 
-BUCKET_DOCUMENTS = 10_000
 Weights = dict[tuple[str, ...], float]
 
 
@@ -79,7 +78,8 @@ def mix(docs: DataFrame, levels: list[str], tokens: F.Column, weights: Weights |
         return F.xxhash64(F.lit(seed), F.col(epoch), F.col(id_column))
 
     # The running total is taken bucket by bucket of the seeded order; only the bucket where it ends is sorted.
-    bucket = F.floor((F.col("place") / 2.0**64 + 0.5) * F.ceil(F.col("documents") / BUCKET_DOCUMENTS))
+    # A leaf has as many buckets as a bucket has documents, so both stay small in a large leaf.
+    bucket = F.floor((F.col("place") / 2.0**64 + 0.5) * F.ceil(F.sqrt("documents")))
     ordered = (sizes.join(budgets.where("rest >= 1"), names).withColumn("place", place("whole", "id"))
                .withColumn("bucket", bucket).select(*names, "bucket", "place", "n", "rest"))
     sums = stored(ordered.groupBy(*names, "bucket", "rest").agg(F.sum("n").alias("n")), "bucket-sums")
