@@ -24,6 +24,7 @@ earlier document are found first, by their digest; nothing of them is sent.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,7 +64,6 @@ class Block:
         ids = rows.column(id_col).cast(pa.int64()).fill_null(NO_ID).to_numpy()
         order = np.argsort(ids, kind="stable")
         self.rows, self.ids = rows.take(order), ids[order]
-        self.copy = np.isin(self.ids, np.frombuffer(b"".join(x[1] for x in received(replies, 0)), ">i8"))
         texts = self.rows.column(text_col).cast(pa.large_binary()).fill_null(b"").combine_chunks()
         if isinstance(texts, pa.ChunkedArray):
             texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.large_binary())
@@ -74,6 +74,12 @@ class Block:
         self.data = np.zeros(self.size + 1024, np.uint8)
         if self.size:
             self.data[:self.size] = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]
+        # Rows may share an id, or have none, so only id and text together tell which is the copy.
+        copies = {x[1] for x in received(replies, 0)}
+        self.copy = np.isin(self.ids, np.frombuffer(b"".join(x[:8] for x in copies), ">i8"))
+        for i in np.flatnonzero(self.copy).tolist():
+            digest = hashlib.sha256(self.data[self.bounds[i]:self.bounds[i + 1]]).digest()
+            self.copy[i] = int(self.ids[i]).to_bytes(8, "big", signed=True) + digest in copies
 
     def documents(self) -> Iterator[tuple[int, int, bool]]:
         """Start and end of each document, and whether it is a copy."""
@@ -228,7 +234,7 @@ class Repeats:
 
 
 def later_copies(blocks: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A message to the block of each document that copies an earlier one, with its id."""
+    """A message to the block of each document that copies an earlier one, with its id and the text's digest."""
     narrow = blocks.select(F.col("__block").alias("block"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                            F.unhex(F.sha2(F.col(text_col).cast("binary"), 256)).alias("digest"))
     narrow = stored(narrow.where("digest is not null"), "text-digests")
@@ -236,7 +242,7 @@ def later_copies(blocks: DataFrame, id_col: str, text_col: str) -> DataFrame:
                    .where("n > 1").select("digest", "first"), "copied-texts")
     later = narrow.join(first, "digest").where("id > first")
     return stored(later.select("block", F.lit(0).alias("bucket"), F.lit(0).alias("kind"),
-                               F.unhex(F.lpad(F.hex("id"), 16, "0")).alias("payload")), "later-copies")
+                               F.concat(F.unhex(F.lpad(F.hex("id"), 16, "0")), "digest").alias("payload")), "later-copies")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:

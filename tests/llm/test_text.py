@@ -63,6 +63,14 @@ def test_repeated_rows_and_missing_ids_survive_the_cut(spark):
     assert Counter(kept) == {(1, len(text)): 2, (2, 0): 1, (None, 0): 1}
 
 
+def test_only_the_copy_goes_among_rows_that_share_an_id(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    others = [" ".join(hashlib.sha256(bytes([i, j])).hexdigest() for j in range(2)) for i in range(40)]
+    rows = [(1, text), (None, text), (2, text), *((i, t) for i, t in zip([None, 2] * 20, others, strict=True))]
+    got = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(bytes(r.kept).decode() for r in got) == Counter([text, "", "", *others])
+
+
 def test_near_duplicate_groups_match_all_pairs(docs):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     prints = {i: simhash_dedup.fingerprint(t, 3) for i, t in texts.items()}
