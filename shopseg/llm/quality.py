@@ -111,7 +111,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     ``base_failed`` says that a text has under 50 words, or that over half of them lie in
     three-word passages it holds more than once. The others are compared with
     those of their language and source; where these are few, with all of their language,
-    or else with all documents. A missing language or source is a group like others.
+    or else with all documents, those of large sources included. A missing language or source is a group like others.
     A missing text fails. Repeated rows are judged each.
     """
     missing = F.lit("\0")
@@ -124,11 +124,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     sizes = counted.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     sizes = stored(sizes, "group-sizes")
     of_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    peers = (F.when(F.col("n") >= SMALLEST, F.concat_ws("\1", "lang", "source"))
-             .when(F.col("n_lang") >= SMALLEST, F.col("lang")).otherwise(""))
+    levels = [F.concat_ws("\1", F.lit("source"), "lang", "source"), F.concat_ws("\1", F.lit("language"), "lang"), F.lit("all")]
+    peers = F.when(F.col("n") >= SMALLEST, levels[0]).when(F.col("n_lang") >= SMALLEST, levels[1]).otherwise(levels[2])
     groups = stored(sizes.join(of_lang, "lang").select("lang", "source", peers.alias("peers")), "peers")
+    # A document counts in each group that it belongs to and that some document is compared with.
+    members = stored(groups.select("lang", "source", F.explode(F.array(*levels)).alias("peers"))
+                     .join(groups.select("peers").distinct(), "peers", "left_semi"), "members")
     rows = counted.join(groups, ["lang", "source"], "left")
-    estimates = robust_estimates(rows.where("not base_failed").select("peers", *VECTOR))
+    estimates = robust_estimates(counted.where("not base_failed").join(members, ["lang", "source"]).select("peers", *VECTOR))
     scale = F.greatest(F.col("median") / MEDIAN_SQUARE, F.lit(1.0))
     judged = with_distance(rows, estimates).withColumn("distance", F.col("distance") / scale)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))

@@ -180,6 +180,17 @@ def test_quality_counts_and_outliers(spark):
     assert (got[903].n_words, got[903].n_dup_lines, got[903].n_repeat_words) == (3, 2, 0)
 
 
+def test_rare_sources_are_compared_with_large_ones(spark):
+    random.seed(2)
+    words = ["".join(random.choices("abcdefgh", k=random.randint(2, 9))) for _ in range(500)]
+    texts = [" ".join(random.choices(words, k=80)) for _ in range(304)]
+    junk = [" ".join(w + "%%%" for w in x.split()) for x in texts[300:303]]
+    rows = [(i, x, "en", "web") for i, x in enumerate(texts[:300])]
+    rows += [(900, junk[0], "en", "rare"), (901, junk[1], "de", "rare"), (902, junk[2], "", ""), (903, texts[303], "en", "new")]
+    got = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {i for i, r in got.items() if not r.kept} == {900, 901, 902}
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert suffix_dedup.without_repeats(none).count() == 0
