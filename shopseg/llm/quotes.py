@@ -2,8 +2,8 @@
 
 Lines that begin with ``>`` are quotes, and each further ``>`` is one level deeper. A
 quoted line is looked up, by the hash of its normalised words, among the lines that
-messages of the same thread wrote themselves. The message that most lines of the
-first level come from is the one answered. Following these links gives each
+messages of the same thread wrote themselves. The message that holds most of what the
+first level quotes is the one answered. Following these links gives each
 conversation's first message and the depth of each reply; the quotes are then
 dropped. Everything here is Spark SQL.
 """
@@ -30,20 +30,34 @@ def normalised(body: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """``id``, ``reply_to`` from ``thread``, ``id``, ``place`` and ``text``."""
+def message_parts(messages: DataFrame) -> DataFrame:
+    """Quote level and hash of each line of a message."""
     lines = messages.select("thread", "id", "place", F.explode(parsed_lines("text")).alias("line"))
     lines = lines.select("thread", "id", "place", F.coalesce("line.level", F.lit(0)).alias("level"),
                          normalised(F.col("line.body")).alias("words")).where("words != ''")
-    lines = stored(lines.select("thread", "id", "place", "level", F.unhex(F.sha2("words", 256)).alias("hash")).distinct(),
-                   "message-lines")
-    # One holder for each line, so that a line which many messages share links to one of them.
-    holders = stored(lines.where("level = 0").groupBy("thread", "hash")
-                     .agg(F.min(F.struct("place", "id")).alias("holder")), "line-holders")
-    found = lines.where("level > 0").join(holders, ["thread", "hash"]).where("holder.place < place")
-    votes = found.groupBy("id", "level", "holder").agg(F.count(F.lit(1)).alias("n"))
-    best = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "n", "holder")).alias("best"))
-    return best.select("id", F.col("best.holder.id").alias("reply_to"))
+    return lines.select("thread", "id", "place", "level", F.unhex(F.sha2("words", 256)).alias("hash")).distinct()
+
+
+def reply_links(messages: DataFrame) -> DataFrame:
+    """``id``, ``reply_to`` from ``thread``, ``id``, ``place`` and ``text``."""
+    parts = stored(message_parts(messages), "message-parts")
+    own, quoted = parts.where("level = 0"), parts.where("level > 0")
+    # One holder for each part, so that a part which many messages share leads to one of them. What is quoted from a
+    # message was first written by it or before it: if anything in the quote is its own, it is among these holders.
+    first = stored(own.groupBy("thread", "hash").agg(F.min(F.struct("place", "id")).alias("holder")), "first-holders")
+    found = (quoted.join(first, ["thread", "hash"]).where("holder.place < place")
+             .groupBy("id", "level").agg(F.collect_set("holder").alias("holders")))
+    nearest = stored(found.groupBy("id").agg(F.min(F.struct("level", "holders")).alias("nearest"))
+                     .select("id", "nearest.level", "nearest.holders"), "nearest-holders")
+    # Of several holders, the one that wrote most of the quote is answered, whoever wrote it first.
+    several = nearest.where("size(holders) > 1").select("id", "level", F.explode("holders").alias("holder"))
+    held = (quoted.select("thread", "hash", "id", "level").join(several, ["id", "level"])
+            .join(own.select("thread", "hash", F.struct("place", "id").alias("holder")), ["thread", "hash", "holder"],
+                  "left_semi"))
+    best = (held.groupBy("id", "holder").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("id").agg(F.max(F.struct("n", "holder")).alias("best")).select("id", "best.holder"))
+    only = nearest.where("size(holders) = 1").select("id", F.col("holders")[0].alias("holder"))
+    return only.unionByName(best).select("id", F.col("holder.id").alias("reply_to"))
 
 
 def with_roots(links: DataFrame) -> DataFrame:
@@ -67,8 +81,8 @@ def conversations(messages: DataFrame, id_col: str, text_col: str, role_col: str
     ``thread_col`` names what surely separates conversations, such as a list or mailbox; without it all messages
     are searched. ``place_col`` is the order of sending: only earlier messages are answered. Returns ``id``,
     ``role``, ``reply_to``, ``root``, ``depth`` (0 for a first message), ``text`` and ``formatted``, the chat turn. Sorted
-    by root, depth and id, replies follow what they answer. If no line of the first quoted level is found, the
-    next level decides. A line that several messages wrote counts as the first one's. Missing texts are empty;
+    by root, depth and id, replies follow what they answer. If nothing of the first quoted level is found, the
+    next level decides. A quote of which each part was written before counts as an earlier message's. Missing texts are empty;
     a missing role is ``user``. Messages without an id or place stand alone, and repeated rows stay.
     """
     thread = F.lit("") if thread_col is None else F.coalesce(F.col(thread_col).cast("string"), F.lit(""))

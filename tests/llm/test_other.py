@@ -83,6 +83,16 @@ def test_quotes_link_messages(spark):
     assert quotes.conversations(df.limit(0), "id", "text", "role", "place").count() == 0
 
 
+def test_shared_lines_do_not_outvote_the_message_quoted(spark):
+    shared = ["Hello all", "The meeting is on Monday", "Kind regards"]
+    first, second = "\n".join(shared), "\n".join([*shared[:2], "Bring the plans", shared[2]])
+    mail = [(1, first), (2, second), (3, "> " + second.replace("\n", "\n> ") + "\nI will."),
+            (4, "> Hello all\n> Bring the plans\nWhich ones?"), (5, "Bring the plans"), (6, "> " + first.replace("\n", "\n> ") + "\nFine")]
+    df = spark.createDataFrame(mail, "id long, text string").withColumn("role", F.lit("user"))
+    got = {r.id: r.reply_to for r in quotes.conversations(df, "id", "text", "role", "id").collect()}
+    assert got == {1: None, 2: None, 3: 2, 4: 2, 5: None, 6: 1}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (60, 59), (60, 59)]
     got = {r.id: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
