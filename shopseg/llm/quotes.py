@@ -1,7 +1,8 @@
 """Conversations from messages that quote what they answer, as mail does.
 
-Lines that begin with ``>`` are quotes, and each further ``>`` is one level deeper. A
-quoted line is looked up, by the hash of its normalised words, among the lines that
+Lines that begin with ``>`` are quotes, and each further ``>`` is one level deeper.
+Consecutive lines of one level form a passage. Quoted passages, their sentences and
+lines are looked up, by the hash of their letters and digits, among those that
 messages of the same thread wrote themselves. The message that holds most of what the
 first level quotes is the one answered. Following these links gives each
 conversation's first message and the depth of each reply; the quotes are then
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from shopseg.llm.common import stored
 
 MARKS = r"'^(\\s*>)+'"
+#: Between two sentences: white space after a closing mark, or an empty line.
+SENTENCE_ENDS = r"(?<=[.!?…])\s+|(?<=[。！？])|\n\s*\n"
 
 
 def parsed_lines(text_col: str) -> F.Column:
@@ -25,17 +28,37 @@ def parsed_lines(text_col: str) -> F.Column:
         regexp_replace(l, {MARKS}, '') as body))""")
 
 
-def normalised(body: F.Column) -> F.Column:
-    """Words without case and punctuation, joined by spaces."""
-    return F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
+def passages(text_col: str) -> F.Column:
+    """Quote level and lines of each run of lines that have the same level."""
+    def runs(lines: F.Column) -> F.Column:
+        def level(i: F.Column) -> F.Column:
+            return F.coalesce(F.get(lines, i)["level"], F.lit(0))
+
+        def run(starts: F.Column, at: F.Column, i: F.Column) -> F.Column:
+            held = F.slice(lines, at + 1, F.coalesce(F.get(starts, i + 1), F.size(lines)) - at)
+            return F.struct(level(at).alias("level"), F.transform(held, lambda x: x["body"]).alias("lines"))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (level(i) != level(i - 1)))
+        return F.transform(F.array(starts), lambda s: F.transform(s, lambda at, i: run(s, at, i)))[0]
+
+    # transform(array(x), y -> ...)[0] computes x once, however often y is used.
+    return F.transform(F.array(parsed_lines(text_col)), runs)[0]
+
+
+def normalised(text: F.Column) -> F.Column:
+    """Letters and digits without case, so that it does not matter where lines were wrapped."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
 
 
 def message_parts(messages: DataFrame) -> DataFrame:
-    """Quote level and hash of each line of a message."""
-    lines = messages.select("thread", "id", "place", F.explode(parsed_lines("text")).alias("line"))
-    lines = lines.select("thread", "id", "place", F.coalesce("line.level", F.lit(0)).alias("level"),
-                         normalised(F.col("line.body")).alias("words")).where("words != ''")
-    return lines.select("thread", "id", "place", "level", F.unhex(F.sha2("words", 256)).alias("hash")).distinct()
+    """Quote level and hash of each passage of a message, and of its sentences, pairs of sentences and lines."""
+    runs = messages.select("thread", "id", "place", F.explode(passages("text")).alias("run"))
+    runs = runs.select("thread", "id", "place", "run.level", "run.lines").withColumn("whole", F.array_join("lines", "\n"))
+    runs = runs.withColumn("sentences", F.filter(F.transform(F.split("whole", SENTENCE_ENDS), normalised), lambda x: x != ""))
+    pairs = F.transform("sentences", lambda x, i: F.concat(x, F.get("sentences", i + 1)))
+    parts = F.concat("sentences", pairs, F.transform("lines", normalised), F.array(normalised(F.col("whole"))))
+    parts = runs.select("thread", "id", "place", "level", F.explode(parts).alias("part")).where("part != ''")
+    return parts.select("thread", "id", "place", "level", F.unhex(F.sha2("part", 256)).alias("hash")).distinct()
 
 
 def reply_links(messages: DataFrame) -> DataFrame:

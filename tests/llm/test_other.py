@@ -1,6 +1,7 @@
 """Mixing, archives, search, quotes and components. All pages, messages and vectors are made up for the tests."""
 
 import random
+import textwrap
 from collections import defaultdict
 
 import pytest
@@ -93,6 +94,17 @@ def test_shared_lines_do_not_outvote_the_message_quoted(spark):
     assert got == {1: None, 2: None, 3: 2, 4: 2, 5: None, 6: 1}
 
 
+def test_quotes_are_found_however_they_are_wrapped(spark):
+    text = ("Dear all,\n\nthe boiler in the cellar was replaced last week. It now heats\nboth floors, but the valve "
+            "upstairs still leaks! Who can look at it?\n\nAnna")
+    whole = "\n".join("> " + x for part in text.split("\n\n") for x in [*textwrap.wrap(part, 23), ""])
+    some = "\n".join("> > " + x for x in textwrap.wrap("It now heats both floors, but the valve upstairs still leaks!", 31))
+    mail = [(1, text), (2, whole + "\nI can."), (3, some + "\n> I\n> can.\nThanks"), (4, some + "\nStill?")]
+    df = spark.createDataFrame(mail, "id long, text string").withColumn("role", F.lit("user"))
+    got = {r.id: r.reply_to for r in quotes.conversations(df, "id", "text", "role", "id").collect()}
+    assert got == {1: None, 2: 1, 3: 2, 4: 1}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (60, 59), (60, 59)]
     got = {r.id: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
