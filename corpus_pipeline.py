@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: each stage reads what the one before has written.
 
-``run`` applies the stages to the table ``documents`` of a folder. All but the last return documents with the
-same columns. Tokenizer files come from the folder that TOKENIZER_DIR names.
+``run`` applies the stages to the table ``documents`` of a folder. The first gives each row a key, ``row_key``, as
+ids may be missing or repeated. All but the last return documents with the same columns. Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -22,19 +22,28 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those of the column ``doc_id`` of ``ids``."""
-    return docs.join(stored(ids.select("doc_id"), "rejected-documents"), "doc_id", "left_anti").select(*docs.columns)
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, which no two rows share. It ascends by id; rows without an id come last."""
+    docs = docs.withColumn("row_key", F.monotonically_increasing_id())
+    docs = docs.orderBy(F.col("doc_id").asc_nulls_last(), "row_key")
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those of the column ``row_key`` of ``rows``."""
+    return docs.join(stored(rows.select("row_key"), "rejected-documents"), "row_key", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
-    return without(docs, judge(docs).where("not kept"))
+    """Gives each row its key and drops documents that the quality rules reject."""
+    docs = with_row_keys(docs)
+    return without(docs, judge(docs, id_col="row_key").where("not kept"))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    return without(docs, near_duplicate_groups(docs, shingle=3, most_bits=3).where("doc_id != component_id"))
+    groups = near_duplicate_groups(docs, shingle=3, most_bits=3, id_col="row_key")
+    return without(docs, groups.where("row_key != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters that a cut has split are dropped.
     """
-    left = without_repeats(docs).where("octet_length(kept) > 0 or n_bytes = 0")
+    left = without_repeats(docs, id_col="row_key").where("octet_length(kept) > 0 or n_bytes = 0")
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     left = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return left.select(*docs.columns)
@@ -50,7 +59,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Evens out languages and sources: large ones give way to small ones, which are read twice at most."""
-    return mix(docs, ["lang", "source"], about_tokens(), smoothing=0.9, epochs=2, seed=1).select(*docs.columns)
+    # Ids place documents alike wherever this runs; rows without one are placed each by its key.
+    placed = docs.withColumn("place_id", F.coalesce("doc_id", -1 - F.col("row_key")))
+    mixed = mix(placed, ["lang", "source"], about_tokens(), smoothing=0.9, epochs=2, seed=1, id_col="place_id")
+    return mixed.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
