@@ -49,11 +49,10 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 50 bytes and more that an earlier document holds, and documents of which nothing is left.
 
-    Characters that a cut has split are dropped.
+    Characters that a cut would split are dropped; all else stays as it was.
     """
-    left = without_repeats(docs, id_col="row_key").where("octet_length(kept) > 0 or n_bytes = 0")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    left = without_repeats(docs, id_col="row_key", whole_characters=True).where("octet_length(kept) > 0 or n_bytes = 0")
+    left = left.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long"))
     return left.select(*docs.columns)
 
 

@@ -233,6 +233,14 @@ class Repeats:
         return np.where(self.later, self.windows, gone[self.group] if len(gone) else self.windows)
 
 
+def widen(gone: np.ndarray, text: np.ndarray) -> None:
+    """Marks all bytes of each UTF-8 character of which some are marked."""
+    inside = text[1:] & 0xC0 == 0x80
+    for _ in range(3):
+        gone[1:] |= gone[:-1] & inside
+        gone[:-1] |= gone[1:] & inside
+
+
 def later_copies(blocks: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """A message to the block of each document that copies an earlier one, with its id and the text's digest."""
     narrow = blocks.select(F.col("__block").alias("block"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
@@ -245,7 +253,8 @@ def later_copies(blocks: DataFrame, id_col: str, text_col: str) -> DataFrame:
                                F.concat(F.unhex(F.lpad(F.hex("id"), 16, "0")), "digest").alias("payload")), "later-copies")
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
+                    whole_characters: bool = False) -> DataFrame:
     """Removes each stretch of ``length`` bytes that also starts in a document with a smaller id.
 
     Returns the columns of ``docs`` without the text, and ``kept`` (the bytes left,
@@ -254,6 +263,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Matches are judged on the input, overlap, and never cross documents. A missing
     text counts as empty. Documents of equal id do not remove each other; those
     without an id count as the last. Repeated rows stay as they are, one result each.
+    With ``whole_characters``, a character that a cut would split is removed whole.
     """
     cover = Cover(length)
     docs = docs.drop("kept", "n_bytes", "spans", "__block")
@@ -293,6 +303,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             own = covered[start:end]
             own[:] |= copy and end - start >= length
             if own.any():
+                if whole_characters:
+                    widen(own, block.data[start:end])
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])).view(np.int8)))
                 spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
                 kept.append(block.data[start:end][~own].tobytes())
