@@ -1,20 +1,42 @@
 """Groups of equal texts, of which one row each is to stay.
 
-Only texts whose digest occurs more than once can have a copy, so only those travel.
-They are compared by their whole content three times: among the rows that one task
-reads, then among rows with the same digest and salt, and last among the few that
-each salt has left. So a text that makes up a third of all rows is spread over all
-salts, and two texts that share a digest are still told apart.
+Texts are compared by their whole content three times: among the rows that one task
+reads, then, of digests that occur more than once, among rows with the same digest and
+salt, and last among the few that each salt has left. So a text that makes up a
+third of all rows is spread over all salts, and two texts that share a digest are
+still told apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.llm.common import stored, table
 
 SALTS = 64
+LOCAL_BYTES = 32 << 20
+
+
+def local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with ``digest``, ``salt``, ``text``, ``id`` and ``n``, one for each text among about 32 megabytes of rows."""
+
+    def merged() -> list[pa.RecordBatch]:
+        found = pa.Table.from_batches(held).group_by(["digest", "salt", "text"]).aggregate([("id", "max"), ("n", "sum")])
+        return found.select(["digest", "salt", "text", "id_max", "n_sum"]).rename_columns(held[0].schema.names).to_batches()
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > LOCAL_BYTES:
+            yield from merged()
+            held, size = [], 0
+    if held:
+        yield from merged()
 
 
 def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -38,9 +60,11 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = seen.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
     places = stored(seen.join(repeated, "digest").select("digest", "salt"), "repeated-digests")
 
-    # The partial sums that Spark takes before it shuffles are the comparison within a task.
-    winners = (rows.join(places, ["digest", "salt"], "left_semi").groupBy("digest", "salt", "text")
-               .agg(F.max("id").alias("id"), F.count("*").alias("n")))
+    local = rows.select("digest", "salt", "text", "id", F.lit(1).cast("long").alias("n"))
+    local = local.mapInArrow(local_winners, local.schema)
+    # A merge join deals the texts by digest and salt, and the aggregate after it needs them so.
+    winners = (local.join(places.hint("merge"), ["digest", "salt"], "left_semi").groupBy("digest", "salt", "text")
+               .agg(F.max("id").alias("id"), F.sum("n").alias("n")))
     winners = winners.groupBy("digest", "text").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"),
                                                     F.collect_set("salt").alias("salts"))
     winners = stored(winners, "equal-texts")
