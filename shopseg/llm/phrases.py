@@ -26,8 +26,8 @@ from shopseg.llm.shared_files import new_file, new_folder, read_file
 from shopseg.llm.tokens import texts_of
 
 MOST_WORDS = 4
-BLOCK_BYTES = 16 << 20
-GROUP_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+GROUP_BYTES = 8 << 20
 BREAK, SPACE = 10, 32
 #: A-Z in lower case, tabs as spaces, and all that ends a piece as a line break.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -85,23 +85,26 @@ def values_of(column: pa.DictionaryArray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))[column.indices.to_numpy()]
 
 
-def phrase_entries(words: pa.DictionaryArray, langs: pa.DictionaryArray, pieces: np.ndarray,
-                   n: int) -> Iterator[np.ndarray]:
-    """Fingerprint, first position and count of each phrase of ``n`` words."""
+def phrase_entries(words: pa.DictionaryArray, langs: pa.DictionaryArray,
+                   pieces: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each number of words: fingerprint, first position and count of each phrase."""
     powers = np.cumprod(np.full(len(words), BASE, np.uint64))
-    inverse = np.cumprod(np.full(len(words), pow(BASE, -1, 2**64), np.uint64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values_of(words) * powers)))
-    at = np.flatnonzero(pieces[n - 1:] == pieces[:len(pieces) - n + 1])
-    prints = (sums[at + n] - sums[at]) * inverse[at] + values_of(langs)[at]
-    order = np.argsort(prints, kind="stable")
-    prints, at = prints[order], at[order]
-    new = np.ones(len(at), bool)
-    new[1:] = prints[1:] != prints[:-1]
-    codes = [words.indices.to_numpy()[i:] for i in range(n)] + [langs.indices.to_numpy()]
-    for code in codes:  # phrases that share a fingerprint get entries of their own
-        new[1:] |= code[at[1:]] != code[at[:-1]]
-    first = np.flatnonzero(new)
-    return prints[first], at[first], np.diff(first, append=len(at))
+    inverse = np.cumprod(np.full(len(words), pow(BASE, -1, 2**64), np.uint64), out=powers)
+    codes, of_lang = words.indices.to_numpy(), langs.indices.to_numpy()
+    lang_values = values_of(langs)
+    for n in range(1, MOST_WORDS + 1):
+        at = np.flatnonzero(pieces[n - 1:] == pieces[:len(pieces) - n + 1]).astype(np.int32)
+        prints = (sums[at + n] - sums[at]) * inverse[at] + lang_values[at]
+        order = np.argsort(prints, kind="stable")
+        prints, at = prints[order], at[order]
+        del order
+        new = np.ones(len(at), bool)
+        new[1:] = prints[1:] != prints[:-1]
+        for code in [of_lang, *(codes[i:] for i in range(n))]:  # phrases that share a fingerprint get entries of their own
+            new[1:] |= code[at[1:]] != code[at[:-1]]
+        first = np.flatnonzero(new)
+        yield n, prints[first], at[first], np.diff(first, append=len(at))
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -132,8 +135,7 @@ def frequent_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_c
                 continue
             with new_file(folder, ".parquet") as (file, name):
                 pq.write_table(pa.table({"word": words, "lang": of_word}), file, compression="zstd")
-            for n in range(1, MOST_WORDS + 1):
-                prints, at, counts = phrase_entries(words, of_word, pieces, n)
+            for n, prints, at, counts in phrase_entries(words, of_word, pieces):
                 group = (prints >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
                 order = np.lexsort((at, group))
                 group, prints, at, counts = group[order], prints[order], at[order], counts[order]
