@@ -1,77 +1,57 @@
 """Gap-free positions in a total order, batches and cumulative snapshots, without a single-task sort.
 
-A global ``row_number()`` moves every row into one task. Here rows are
-bucketed by range of the leading order key (bucket bounds from approximate
-quantiles), numbered inside each bucket by a window partitioned by bucket,
-and shifted by the running count of earlier buckets. The bucket of a row is a
-pure function of its key, so a recomputed task numbers its rows exactly as
-before.
+A global ``row_number()`` moves every row into one task. Here Spark deals the
+rows to tasks by ranges of all order columns together, so rows that tie in the
+first one are spread too. Each task sorts its range and numbers it while writing
+it; the positions follow from how many rows the earlier ranges hold. Since the
+numbered rows lie in a written table, a lost executor changes no number.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
-_LOCAL = "_local_pos"
+from shopseg.session import written
 
+_ROW = "_row"
+#: ``monotonically_increasing_id`` has the task above this many bits and the row within it below.
+_TASK_BITS = 33
 
-def _numeric(c: Column, dtype: str) -> Column:
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if dtype == "date":
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
+
+def written_in_order(df: DataFrame, order_cols: list[str], n_ranges: int | None = None) -> DataFrame:
+    """``df`` written range by range, with ``_row``: the range, and the row's place in it counted from 0."""
+    if n_ranges is None:
+        n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    dealt = df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    return written(dealt.withColumn(_ROW, F.monotonically_increasing_id()), "ordered-rows")
 
 
 def assign_positions(df: DataFrame, order_cols: list[str], out_col: str = "position",
-                     n_buckets: int | None = None) -> DataFrame:
-    """Add 1-based positions by ``order_cols`` (which must be unique per row), gap-free.
+                     n_ranges: int | None = None) -> DataFrame:
+    """Add 1-based positions by ``order_cols`` (which must be unique per row), gap-free, nulls first.
 
-    Costs one quantile sketch pass and one counting pass over ``df``; cache
-    ``df`` first when it is expensive to recompute.
+    Costs one shuffle and one write of ``df``: select only the columns that are needed.
     """
-    return positions_and_total(df, order_cols, out_col, n_buckets)[0]
+    return positions_and_total(df, order_cols, out_col, n_ranges)[0]
 
 
 def positions_and_total(df: DataFrame, order_cols: list[str], out_col: str = "position",
-                        n_buckets: int | None = None) -> tuple[DataFrame, int]:
-    """``assign_positions`` plus the total row count, which the bucket counts give for free."""
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    lead = order_cols[0]
-    dtype = dict(df.dtypes)[lead]
-    key = _numeric(F.col(lead), dtype)
-    keyed = df.withColumn("_order_key", key)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = keyed.approxQuantile("_order_key", probs, 1.0 / (4 * n_buckets)) if probs else []
-    bounds = sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
-    if bounds:
-        finder = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_order_key", outputCol=_BUCKET)
-        bucketed = finder.transform(keyed.withColumn("_order_key", F.coalesce("_order_key", F.lit(-math.inf))))
-    else:
-        bucketed = keyed.withColumn(_BUCKET, F.lit(0.0))
-    bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
-    counts = bucketed.groupBy(_BUCKET).count().collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r[_BUCKET]):
-        offsets[row[_BUCKET]] = running
-        running += row["count"]
-    if offsets:
-        offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))])
-        offset = F.element_at(offset_map, F.col(_BUCKET))
-    else:
-        offset = F.lit(0).cast("bigint")
-    w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    out = (bucketed.withColumn(_LOCAL, F.row_number().over(w))
-           .withColumn(out_col, (offset + F.col(_LOCAL)).cast("bigint"))
-           .drop(_BUCKET, _LOCAL, "_order_key"))
-    return out, running
+                        n_ranges: int | None = None) -> tuple[DataFrame, int]:
+    """``assign_positions`` plus the total row count, which the counts of the ranges give for free."""
+    rows = written_in_order(df, order_cols, n_ranges)
+    task = F.shiftright(_ROW, _TASK_BITS).cast("int")
+    counts = dict(rows.groupBy(task).count().collect())  # a row for each range
+    offsets, total = [], 0
+    for i in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(i, 0)
+    before = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), task + 1)
+    place = F.col(_ROW).bitwiseAND(F.lit((1 << _TASK_BITS) - 1))
+    return rows.withColumn(out_col, before + place + 1).drop(_ROW), total
 
 
 def batch_numbers(position: Column | str, size: int) -> Column:
