@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label
@@ -19,7 +19,8 @@ from shopseg.session import scratch_path
 from shopseg.sources.models import read_models
 from shopseg.sources.tables import TOPIC_MESSAGES, read_table, read_written, table_path
 from shopseg.sources.topic import envelope_file_stream
-from shopseg.streaming.ingest import QUARANTINE_SCHEMA, IngestPaths, finalize_snapshots, read_log, run_ingest
+from shopseg.streaming.counts import RunningCounts, distinct_stream, start_rows
+from shopseg.streaming.ingest import IngestPaths, finalize_snapshots, read_log, run_ingest
 
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,35 +136,24 @@ UPSERT_LISTING_TABLE_SQL = (
     + ", ".join(c for c in RECORD_FIELDS if c != "product_id") + " FROM r WHERE rk = 1")
 
 
-def _streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, stream_topic_into_log(spark, tables_dir))
+def _written_by_stream(spark: SparkSession, tables_dir: str, label: str, result, folder: str | None = None) -> DataFrame:
+    """What ``result`` makes of each accepted message, appended to a table once, whichever batches read the message."""
+    folder = folder or scratch_path(spark, label)
+    rows = result(distinct_stream(envelope_file_stream(spark, table_path(tables_dir, TOPIC_MESSAGES))).where("accepted"))
+    start_rows(rows, folder).awaitTermination()
+    return read_written(spark, f"{folder}/table", rows.schema)
 
 
-def _written_by_stream(spark: SparkSession, tables_dir: str, label: str, result) -> DataFrame:
-    """What ``result`` makes of each batch's accepted messages, written as it arrives.
+def stream_label_listings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The three threshold labels of each accepted message, as the stream delivers it.
 
-    A message read twice within a batch counts once, and a replayed batch replaces its own rows.
+    With a ``folder`` of an earlier run the stream goes on from there.
     """
-    folder = scratch_path(spark, label)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = M.distinct_messages(M.decode_messages(batch).drop("value")).where("accepted")
-        result(decoded).write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
-
-    query = (envelope_file_stream(spark, table_path(tables_dir, TOPIC_MESSAGES)).writeStream.foreachBatch(write)
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    schema = result(M.decode_messages(topic(spark, tables_dir))).schema
-    return read_written(spark, f"{folder}/table", schema).select(*schema.names)
-
-
-def stream_label_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three threshold labels of each accepted message, as the stream delivers it."""
     return _written_by_stream(spark, tables_dir, "labels", lambda accepted: accepted.select(
         "partition", "offset", "product_id",
         price_rating_label("discounted_price", "rating").alias("price_rating"),
         rating_count_label("rating", "rating_count").alias("rating_count_label"),
-        discount_label("discount_percentage").alias("discount_label")))
+        discount_label("discount_percentage").alias("discount_label")), folder)
 
 
 STREAM_LABEL_LISTINGS_SQL = (
@@ -173,11 +163,12 @@ STREAM_LABEL_LISTINGS_SQL = (
     f"{S.discount('discount_percentage')} AS discount_label FROM dec WHERE accepted")
 
 
-def stream_score_saved_model(spark: SparkSession, tables_dir: str, model: str = "full") -> DataFrame:
+def stream_score_saved_model(spark: SparkSession, tables_dir: str, model: str = "full",
+                             folder: str | None = None) -> DataFrame:
     """Each accepted message's nearest segment of a saved model, as the stream delivers it."""
     m = read_models(spark, tables_dir, model)[model]
     return _written_by_stream(spark, tables_dir, "scores", lambda accepted: score_one_model(
-        accepted, m, ["partition", "offset", "product_id"]))
+        accepted, m, ["partition", "offset", "product_id"]), folder)
 
 
 def _stream_score_sql() -> str:
@@ -197,13 +188,23 @@ def _stream_score_sql() -> str:
 STREAM_SCORE_SAVED_MODEL_SQL = _stream_score_sql()
 
 
-def hourly_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_topic(spark: SparkSession, tables_dir: str, keys: dict[str, Column], totals: dict[str, Column], label: str,
+                folder: str | None = None, accepted_only: bool = False) -> DataFrame:
+    """Totals of the topic's distinct messages by ``keys``, counted as the stream delivers them."""
+    messages = distinct_stream(envelope_file_stream(spark, table_path(tables_dir, TOPIC_MESSAGES)))
+    counts = RunningCounts(messages.where("accepted") if accepted_only else messages, keys, totals,
+                           folder or scratch_path(spark, label))
+    counts.start().awaitTermination()
+    return counts.read()
+
+
+def hourly_label_mix(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Accepted messages and distinct products per broker hour (UTC) and price-rating label."""
-    log = _streamed(spark, tables_dir)
-    return (log.select(utc_hour("broker_ts").alias("hour_start"),
-                       price_rating_label("discounted_price", "rating").alias("price_rating"), "product_id")
-            .groupBy("hour_start", "price_rating")
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("product_id").alias("n_products")))
+    keys = {"hour_start": utc_hour("broker_ts"), "price_rating": price_rating_label("discounted_price", "rating"),
+            "product_id": F.col("product_id")}
+    counts = count_topic(spark, tables_dir, keys, {"n": F.count("*")}, "label-mix", folder, accepted_only=True)
+    return counts.groupBy("hour_start", "price_rating").agg(F.sum("n").alias("n_messages"),
+                                                            F.count("product_id").alias("n_products"))
 
 
 HOURLY_LABEL_MIX_SQL = (
@@ -212,23 +213,17 @@ HOURLY_LABEL_MIX_SQL = (
     "count(DISTINCT product_id) AS n_products FROM dec WHERE accepted GROUP BY 1, 2")
 
 
-def _all_streamed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = stream_topic_into_log(spark, tables_dir)
-    log = read_log(spark, paths).select("broker_ts", F.lit(True).alias("accepted"), "product_id")
-    rej = read_written(spark, paths.quarantine, QUARANTINE_SCHEMA).select("broker_ts", F.lit(False).alias("accepted"),
-                                                      F.lit(None).cast("string").alias("product_id"))
-    return log.unionByName(rej)
+def batch_by_time(spark: SparkSession, tables_dir: str, width: str = "10 minutes", folder: str | None = None) -> DataFrame:
+    """Messages, accepted, rejected and distinct products per fixed broker-time window.
 
-
-def batch_by_time(spark: SparkSession, tables_dir: str, width: str = "10 minutes") -> DataFrame:
-    """Messages, accepted, rejected and distinct products per fixed broker-time window."""
-    rows = _all_streamed(spark, tables_dir)
-    w = F.window("broker_ts", width)
-    agg = rows.groupBy(w.alias("w")).agg(
-        F.count(F.lit(1)).alias("n_messages"), F.count_if("accepted").alias("n_accepted"),
-        F.count_if(~F.col("accepted")).alias("n_rejected"), F.count_distinct("product_id").alias("n_products"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n_messages", "n_accepted", "n_rejected", "n_products")
+    With a ``folder`` of an earlier run the stream goes on from there.
+    """
+    keys = {"window": F.window("broker_ts", width), "product_id": F.col("product_id")}
+    totals = {"n": F.count("*"), "ok": F.count_if("accepted")}
+    counts = count_topic(spark, tables_dir, keys, totals, "time-windows", folder)
+    return counts.groupBy("window.start", "window.end").agg(
+        F.sum("n").alias("n_messages"), F.sum("ok").alias("n_accepted"), F.sum(F.col("n") - F.col("ok")).alias("n_rejected"),
+        F.count("product_id").alias("n_products")).withColumnsRenamed({"start": "window_start", "end": "window_end"})
 
 
 BATCH_BY_TIME_SQL = (
@@ -238,16 +233,15 @@ BATCH_BY_TIME_SQL = (
     "count(DISTINCT product_id) FILTER (WHERE accepted) AS n_products FROM w GROUP BY ws")
 
 
-def ingest_progress(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
+def ingest_progress(spark: SparkSession, tables_dir: str, expected: int | None = None,
+                    folder: str | None = None) -> DataFrame:
     """Hourly ingest progress: accepted, running total, share of the expected total and time elapsed.
 
-    The hourly table is small (one row per hour), so the running sums are
-    windows over it rather than over messages.
+    While the stream runs, a ``streaming.counts.LiveProgress`` listener has the totals so far. The hourly
+    table is small, so the running sums are windows over it rather than over messages.
     """
-    from pyspark.sql import Window
-    log = _streamed(spark, tables_dir)
-    hourly = log.groupBy(utc_hour("broker_ts").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("accepted"), F.min("broker_ts").alias("_first"), F.max("broker_ts").alias("_last"))
+    hourly = count_topic(spark, tables_dir, {"hour_start": utc_hour("broker_ts")}, {
+        "accepted": F.count("*"), "_first": F.min("broker_ts"), "_last": F.max("broker_ts")}, "progress", folder, accepted_only=True)
     w = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy(F.lit(1))
     out = (hourly.withColumn("cumulative", F.sum("accepted").over(w))
