@@ -17,9 +17,10 @@ from shopseg.plans import sqltext as S
 from shopseg.schema import EXPORT_COLUMNS, TEXT_FIELDS, TRAINING_FEATURES
 from shopseg.session import scratch_path
 from shopseg.sources.export import raw_listings
-from shopseg.sources.log import append_once, export_fingerprint
+from shopseg.sources.log import export_fingerprint
 from shopseg.sources.topic import publish_to_files
-from shopseg.sources.tables import LISTING_EXPORT, read_table
+from shopseg.sources.tables import LISTING_EXPORT, LISTING_RECORDS, read_table
+from shopseg.streaming.ingest import IngestPaths, load_export
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,19 +147,15 @@ def backfill_log_from_export(spark: SparkSession, tables_dir: str, load_time: dt
                              folder: str | None = None) -> DataFrame:
     """Export lines cleaned, stamped with ``load_time`` and numbered after the existing arrival log.
 
-    They are appended to the log in ``folder``, a new one if none is given. Its ledger
-    records the export, so loading the same one again appends nothing.
+    They are appended to the log in ``folder``, a new one if none is given, which a topic stream may
+    write too. Loading the same export again appends nothing; another one is numbered after it.
     """
-    from shopseg.operators.sequencing import assign_positions
-    from shopseg.sources.tables import LISTING_RECORDS
     export = read_table(spark, tables_dir, LISTING_EXPORT)
     last = read_table(spark, tables_dir, LISTING_RECORDS).agg(F.max("arrival_seq")).first()[0] or 0
     records = to_listing_records(clean_lines(export), load_time or dt.datetime.now())
-    numbered = assign_positions(records, ["row_no"], "_rank")
-    rows = numbered.select("row_no", (F.col("_rank") + F.lit(last)).alias("seq"), *EXPORT_COLUMNS, "timestamp")
-    folder = folder or scratch_path(spark, "backfill")
-    append_once(spark, rows, f"{folder}/log", f"{folder}/ledger", export_fingerprint(export))
-    return rows
+    paths = IngestPaths.under(folder or scratch_path(spark, "backfill"))
+    return load_export(spark, records, paths, export_fingerprint(export), last).select(
+        "row_no", "seq", *EXPORT_COLUMNS, "timestamp")
 
 
 def segment_catalogue_from_export(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42,

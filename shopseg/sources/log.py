@@ -1,23 +1,21 @@
-"""Appending loads to the arrival log, once per export.
-
-A load writes its rows into the log partition named by the export's
-fingerprint (an order-independent hash of all its lines), replacing only
-that partition, and then records the fingerprint in a ledger. Running the
-same export again finds it in the ledger and appends nothing; a load that
-failed between the two writes rewrites the same partition instead of
-adding its rows twice.
+"""Numbers and loads of the arrival log, which a topic stream and catalogue exports write together.
+
+Who wants to add records first claims their numbers in a small table: the next free
+ones, or those that it claimed before. So a batch or an export that failed halfway
+and runs again gets the same numbers, and no two writers share one. Claims are
+made one after the other: load exports while the stream is stopped, or between its
+batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopseg.sources.tables import read_written
 
+CLAIM = "claim string, before long, n long"
+
 
 def export_fingerprint(export: DataFrame) -> str:
     """An order-independent fingerprint of an export: row count and sums of two row hashes."""
@@ -27,16 +25,17 @@ def export_fingerprint(export: DataFrame) -> str:
     return f"{row['n']}-{row['a']}-{row['b']}"
 
 
-LEDGER_SCHEMA = T.StructType([T.StructField("load_id", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
-                              T.StructField("n_rows", T.LongType())])
+def claimed(spark: SparkSession, path: str, claim: str) -> int | None:
+    """The number before those of ``claim``, if it was made."""
+    claims = read_written(spark, path, spark.createDataFrame([], CLAIM).schema)
+    return claims.where(F.col("claim") == claim).agg(F.min("before")).first()[0]
 
 
-def append_once(spark: SparkSession, rows: DataFrame, log_path: str, ledger_path: str, load_id: str) -> bool:
-    """Append ``rows`` (with ``seq``) to the log under ``load_id`` unless that load is in the ledger."""
-    if not read_written(spark, ledger_path, LEDGER_SCHEMA).where(F.col("load_id") == load_id).isEmpty():
-        return False
-    (rows.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(log_path))
-    entry = spark.createDataFrame([(load_id, dt.datetime.now(dt.timezone.utc), rows.count())], LEDGER_SCHEMA)
-    entry.write.mode("append").parquet(ledger_path)
-    return True
+def claim_numbers(spark: SparkSession, path: str, claim: str, n: int, after: int = 0) -> int:
+    """The number before the ``n`` that ``claim`` may use: the highest claimed by others, and at least ``after``."""
+    before = claimed(spark, path, claim)
+    if before is None:
+        claims = read_written(spark, path, spark.createDataFrame([], CLAIM).schema)
+        before = max(after, claims.agg(F.max(F.col("before") + F.col("n"))).first()[0] or 0)
+        spark.createDataFrame([(claim, before, n)], CLAIM).coalesce(1).write.mode("append").parquet(path)
+    return before

@@ -3,8 +3,8 @@
 Each micro-batch is handled by ``foreachBatch``: copies of a message read
 twice are dropped (also against earlier batches, which a ledger of their
 offsets finds), values are decoded, rejects go to the quarantine table and
-accepted records get gap-free ``seq`` numbers that continue from the records
-of earlier batches. Every table is
+accepted records get gap-free ``seq`` numbers that continue from all that the log
+holds, exports included (see ``sources.log``). Every table is
 partitioned by batch id and a batch overwrites only its own partition, so a
 batch replayed after a failure or restart writes the same rows again instead
 of adding them twice. The checkpoint records which input was consumed.
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopseg.operators.messages import ARRIVAL_ORDER, MESSAGE_ID, decode_messages, distinct_messages, with_arrival
-from shopseg.operators.sequencing import milestone_cutoffs, positions_and_total, third_cutoffs
+from shopseg.operators.sequencing import assign_positions, milestone_cutoffs, positions_and_total, third_cutoffs
 from shopseg.schema import ENVELOPE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from shopseg.sources.log import claim_numbers, claimed
 from shopseg.sources.tables import read_written
 
 
@@ -32,18 +33,19 @@ class IngestPaths:
     log: str
     quarantine: str
     ledger: str
+    claims: str
     snapshots: str
     checkpoint: str
 
     @classmethod
     def under(cls, folder: str) -> "IngestPaths":
         return cls(os.path.join(folder, "log"), os.path.join(folder, "quarantine"),
-                   os.path.join(folder, "ledger"), os.path.join(folder, "snapshots"),
+                   os.path.join(folder, "ledger"), os.path.join(folder, "claims"), os.path.join(folder, "snapshots"),
                    os.path.join(folder, "checkpoint"))
 
 
 LOG_SCHEMA = T.StructType([*(ENVELOPE_SCHEMA[c] for c in MESSAGE_ID), T.StructField("broker_ts", T.TimestampType()),
-                           *RECORD_SCHEMA.fields, T.StructField("seq", T.LongType()),
+                           *RECORD_SCHEMA.fields, T.StructField("row_no", T.LongType()), T.StructField("seq", T.LongType()),
                            T.StructField("batch_id", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType([*(ENVELOPE_SCHEMA[c] for c in MESSAGE_ID), T.StructField("broker_ts", T.TimestampType()),
                                   T.StructField("key", T.BinaryType()), T.StructField("reason", T.StringType()),
@@ -94,13 +96,14 @@ class ListingIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = read_written(spark, self.paths.ledger, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
-        before = ledger.agg(F.sum("accepted")).first()[0] or 0
         decoded = distinct_messages(self._unseen(decode_messages(batch).drop("value"), ledger))
         decoded = with_arrival(decoded, ledger).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = decoded.where("accepted").select(*MESSAGE_ID, "broker_ts", "arrival", *RECORD_FIELDS)
             numbered, n = positions_and_total(accepted, ARRIVAL_ORDER, "_pos")
-            _write_batch(numbered.withColumn("seq", F.col("_pos") + before).drop("_pos", "arrival"), self.paths.log, batch_id)
+            before = claim_numbers(spark, self.paths.claims, f"batch {batch_id}", n)
+            numbered = numbered.withColumn("row_no", F.lit(None).cast("long")).withColumn("seq", F.col("_pos") + before)
+            _write_batch(numbered.drop("_pos", "arrival"), self.paths.log, batch_id)
             _write_batch(decoded.where("NOT accepted").select(*MESSAGE_ID, "broker_ts", "key", "reason"),
                          self.paths.quarantine, batch_id)
             _write_batch(decoded.groupBy("topic", "partition").agg(
@@ -147,6 +150,26 @@ def read_log(spark: SparkSession, paths: IngestPaths, limit: int | None = None)
     return log if limit is None else log.where(F.col("seq") <= limit)
 
 
+def load_export(spark: SparkSession, records: DataFrame, paths: IngestPaths, load_id: str, after: int = 0) -> DataFrame:
+    """Append an export's ``records`` to the log in the order of ``row_no``, once for each ``load_id``; returns them as logged.
+
+    They are numbered after all that the log holds, and at least after ``after``. The stream numbers on from them.
+    """
+    claim = f"export {load_id}"
+    before = claimed(spark, paths.claims, claim)
+    log = read_written(spark, paths.log, LOG_SCHEMA)
+    if before is None or log.where(F.col("batch_id") == -1 - before).isEmpty():
+        if not (n := records.count()):
+            return log.where("false")
+        before = claim_numbers(spark, paths.claims, claim, n, after)
+        rows = assign_positions(records.select("row_no", *RECORD_FIELDS), ["row_no"], "seq")
+        rows = rows.withColumn("seq", F.col("seq") + before).withColumns(
+            {x.name: F.lit(None).cast(x.dataType) for x in LOG_SCHEMA if x.name not in (*rows.columns, "batch_id")})
+        _write_batch(rows, paths.log, -1 - before)  # batches of the stream have numbers from 0 on
+        log = read_written(spark, paths.log, LOG_SCHEMA)
+    return log.where(F.col("batch_id") == -1 - before)
+
+
 def finalize_snapshots(spark: SparkSession, paths: IngestPaths, limit: int | None = None,
                        on_snapshot: Callable[[str, str], None] | None = None) -> dict[str, int]:
     """Rewrite the snapshots whose size the records actually received change; nothing when the log is empty."""

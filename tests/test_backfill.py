@@ -1,29 +1,68 @@
-"""Backfilling the log from an export appends its lines once; a second run appends nothing."""
+"""Exports are added to the log once each, and number on from each other and from the stream. Messages are made up."""
 
 import datetime as dt
 import os
-import tempfile
 
 from pyspark.sql import functions as F
 
+from shopseg.operators.cleaning import clean_listings, to_listing_records
 from shopseg.plans.export_jobs import backfill_log_from_export
-from shopseg.sources.log import append_once, export_fingerprint
+from shopseg.schema import ENVELOPE_SCHEMA
+from shopseg.sources.log import claim_numbers
+from shopseg.sources.topic import envelope_file_stream
+from shopseg.streaming.ingest import IngestPaths, load_export, read_log, run_ingest
 from tests.conftest import tables
 
+WHEN = dt.datetime(2026, 3, 29, 10)
 
-def test_backfill_numbers_after_log_and_runs_once(spark):
-    when = dt.datetime(2026, 3, 29, 10, 0, 0)
-    rows = backfill_log_from_export(spark, tables("sf0.001"), load_time=when).cache()
+
+def test_an_export_is_numbered_after_the_log_and_loaded_once(spark, tmp_path):
+    folder = str(tmp_path)
+    rows = backfill_log_from_export(spark, tables("sf0.001"), WHEN, folder).collect()
     log = spark.read.parquet(os.path.join(tables("sf0.001"), "listing_records.parquet"))
     top = log.agg(F.max("arrival_seq")).first()[0]
+    export = spark.read.parquet(os.path.join(tables("sf0.001"), "listing_export.parquet")).orderBy("row_no").collect()
+    assert sorted((r.row_no, r.seq) for r in rows) == [(r.row_no, top + i + 1) for i, r in enumerate(export)]
+    assert {r.timestamp for r in rows} == {WHEN}
+    again = backfill_log_from_export(spark, tables("sf0.001"), dt.datetime(2027, 1, 1), folder).collect()
+    assert sorted(again, key=str) == sorted(rows, key=str)
+    assert read_log(spark, IngestPaths.under(folder)).count() == len(export)
+
+
+def test_stream_and_two_exports_number_on_from_each_other(spark, tmp_path):
+    source, paths = str(tmp_path / "topic"), IngestPaths.under(str(tmp_path / "out"))
+    export = spark.read.parquet(os.path.join(tables("sf0.001"), "listing_export.parquet"))
+    one = to_listing_records(clean_listings(export.where("row_no % 2 = 0")), WHEN)
+    two = to_listing_records(clean_listings(export.where("row_no % 2 = 1")), WHEN)
+
+    def stream(*offsets):
+        if offsets:
+            rows = [(b"a", b'{"product_id": "a"}', "t", 0, o, WHEN + dt.timedelta(minutes=o)) for o in offsets]
+            spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run_ingest(envelope_file_stream(spark, source), paths)
+
+    stream(0, 1, 2)
+    load_export(spark, one, paths, "one")
+    stream(1, 3, 4)
+    load_export(spark, two, paths, "two")
+    load_export(spark, one, paths, "one")
+    stream()
+    stream(5)
+    log = read_log(spark, paths).orderBy("seq").select("seq", "offset", "row_no").collect()
+    lines = sorted(r.row_no for r in export.collect())
+    first, second = ([(None, n) for n in lines if n % 2 == odd] for odd in (0, 1))
+    expected = [(0, None), (1, None), (2, None), *first, (3, None), (4, None), *second, (5, None)]
+    assert [tuple(r) for r in log] == [(i + 1, *x) for i, x in enumerate(expected)]
+
+
+def test_a_claim_made_again_gives_the_same_numbers(spark, tmp_path):
+    path = str(tmp_path / "claims")
+    assert [claim_numbers(spark, path, c, 5, after=2) for c in ("a", "b", "a", "c")] == [2, 7, 2, 12]
+
+
+def test_an_empty_export_takes_no_numbers(spark, tmp_path):
+    paths = IngestPaths.under(str(tmp_path))
     export = spark.read.parquet(os.path.join(tables("sf0.001"), "listing_export.parquet"))
-    got = [(r.row_no, r.seq) for r in rows.orderBy("row_no").collect()]
-    assert got == [(r.row_no, top + i + 1) for i, r in enumerate(export.orderBy("row_no").collect())]
-    assert rows.where(F.col("timestamp") != F.lit(when)).count() == 0
-
-    folder = tempfile.mkdtemp(prefix="backfill-")
-    log_path, ledger = os.path.join(folder, "log"), os.path.join(folder, "ledger")
-    load_id = export_fingerprint(export)
-    assert append_once(spark, rows, log_path, ledger, load_id)
-    assert not append_once(spark, rows, log_path, ledger, load_id)
-    assert spark.read.parquet(log_path).count() == export.count()
+    rows = to_listing_records(clean_listings(export), WHEN)
+    assert load_export(spark, rows.where("false"), paths, "none").count() == 0
+    assert load_export(spark, rows, paths, "all").agg(F.min("seq")).first()[0] == 1
