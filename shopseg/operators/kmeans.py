@@ -7,15 +7,18 @@ reach the driver. A grouped fit may have any number of groups, so its centres li
 written table that is joined by group key. Spark knows that table's size and
 broadcasts it while it is small.
 
-Start centres are chosen per group either by k-means++ seeding (a weighted
-draw by squared distance, with a hash of the row id as the random number, so
-the draw does not depend on partitioning) or as the first distinct vectors in
-a given order. Only distinct vectors become centres, so a group with fewer
-distinct vectors gets fewer clusters.
+Start centres are drawn by squared distance, with a hash of the row id as the
+random number, so the draw does not depend on partitioning. A single fit draws
+many candidates in each of a few passes, counts the rows near each, and chooses
+among the candidates; the passes do not grow with ``k``. A grouped fit draws one
+centre of each group at a time. Or the centres are the first distinct vectors in a given
+order. Only distinct vectors become centres, so a group with fewer distinct vectors
+gets fewer clusters.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -78,6 +81,12 @@ def nearest_of(cents: list[tuple[int, list[float]]]) -> Column:
     return F.expr(f"array_min(array({', '.join(near)}))")
 
 
+def literal_centres(cents: list[tuple[int, list[float]]]) -> str:
+    """The centres as one constant array, for when there are too many to spell out as arithmetic."""
+    held = (f"named_struct('cid', {cid}, 'c', array({', '.join(map(_double_sql, c))}))" for cid, c in cents)
+    return f"array({', '.join(held)})"
+
+
 class _DriverCentres:
     """The centres of a single fit, held on the driver between rounds."""
 
@@ -102,16 +111,16 @@ class _TableCentres:
 
 
 def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: list[str] | None = None,
-           k: int = 3, max_rounds: int = 20, seed: int = 42, init: str = "k-means++",
+           k: int = 3, max_rounds: int | None = 20, seed: int = 42, init: str = "k-means++",
            order_col: str | None = None, standardize: bool = True, tol: float = 0.0,
            relabel: bool = True, start: list[list[float]] | None = None) -> KMeansResult:
     """Cluster ``df`` on ``features`` (per group when ``group_cols`` is given).
 
     Rows must have no null or NaN feature. With ``standardize`` the vectors are
     z-scores over each group's rows (sample standard deviation; 0 where it is 0
-    or undefined). Rounds stop early once no centre moves by more than ``tol``;
-    with ``tol=0`` that is a fixed point, where every row's cluster mean is its
-    nearest mean. With ``relabel``, empty clusters are dropped and the ids
+    or undefined). Rounds stop once no centre moves by more than ``tol``, or after
+    ``max_rounds``, of which there may be any number if it is None. With ``tol=0`` the
+    end is a fixed point, where every row's cluster mean is its nearest mean. With ``relabel``, empty clusters are dropped and the ids
     renumbered 0..m-1 per group. ``init`` is ``"k-means++"`` or ``"first"``
     (the first distinct vectors by ``order_col``). ``start`` gives a single fit its first
     centres; only those missing from ``k`` are chosen.
@@ -121,7 +130,8 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
     dim = len(features)
     # A struct key is never null, so groups whose key columns are null still match themselves.
     gkey = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("all"))
-    base = df.withColumn(GROUP, gkey)
+    # Whatever it takes to compute the rows is done once, and kept out of the distance formulas.
+    base = written(df.withColumn(GROUP, gkey), "kmeans-rows")
     group_type = base.schema[GROUP].dataType
 
     stats = base.groupBy(GROUP).agg(
@@ -160,11 +170,9 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
     try:
         _seed_centres(rows, store, k, init, seed, id_cols, order_col, dim)
         rounds, converged = 0, False
-        for rounds in range(1, max_rounds + 1):
+        while not converged and (max_rounds is None or rounds < max_rounds):
             moved = _lloyd_round(rows, store, dim)
-            if moved is None or moved <= tol * tol:
-                converged = True
-                break
+            rounds, converged = rounds + 1, moved is None or moved <= tol * tol
         assigned = (store.near(base).withColumn("cluster", F.col(NEAR)["cid"])
                     .withColumn("distance", F.sqrt(F.col(NEAR)["d2"])).drop(NEAR))
         assignments, centres = _finish(spark, assigned, store, group_type, group_cols, relabel)
@@ -174,7 +182,43 @@ def kmeans(df: DataFrame, features: list[str], id_cols: list[str], group_cols: l
         rows.unpersist()
 
 
+#: Passes that draw candidates, and candidates that each draws for every centre asked for.
+SEED_PASSES, SEED_CANDIDATES = 2, 2
+
+
+def _seed_in_parallel(rows: DataFrame, k: int, seed: int, id_cols: list[str]) -> list[tuple[int, list[float]]]:
+    """Up to ``k`` distinct start centres, after as many passes for few centres as for many.
+
+    Ordering rows by ``log(u) / weight`` and taking the first ones is a weighted draw without replacement.
+    """
+    def draw(step: int, n: int, near: DataFrame, weight: Column) -> None:
+        found = near.orderBy(F.desc(F.log(_uniform(seed, step, id_cols)) / weight)).select(VEC).limit(n).collect()
+        held.update(dict.fromkeys(tuple(r[0]) for r in found))
+
+    def nearest() -> DataFrame:
+        return rows.withColumn(NEAR, nearest_centre(literal_centres(list(enumerate(held)))))
+
+    held: dict[tuple, None] = {}
+    draw(0, 1, rows, F.lit(1.0))
+    if not held:
+        return []
+    for step in range(1, SEED_PASSES + 1):
+        draw(step, SEED_CANDIDATES * k, nearest().where(F.col(NEAR)["d2"] > 0), F.col(NEAR)["d2"])
+    near = dict(nearest().groupBy(F.col(NEAR)["cid"]).count().collect())
+    candidates = [(c, near.get(i, 0)) for i, c in enumerate(held)]
+
+    dice, chosen = random.Random(seed), []
+    gaps = [1.0] * len(candidates)
+    while len(chosen) < k and any(gaps):
+        # Each candidate stands for the rows near it, and for one at least.
+        chosen.append(dice.choices(candidates, [g * max(n, 1) for g, (_, n) in zip(gaps, candidates, strict=True)])[0][0])
+        gaps = [min(sum((x - y) ** 2 for x, y in zip(c, other, strict=True)) for other in chosen) for c, _ in candidates]
+    return [(i, list(c)) for i, c in enumerate(chosen)]
+
+
 def _seed_centres(rows, store, k, init, seed, id_cols, order_col, dim) -> None:
+    if isinstance(store, _DriverCentres) and not store.cents and init != "first":
+        store.cents = _seed_in_parallel(rows, k, seed, id_cols)
     chosen = len(store.cents) if isinstance(store, _DriverCentres) else 0
     for j in range(chosen, k):
         if j == 0:

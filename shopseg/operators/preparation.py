@@ -93,23 +93,3 @@ def standardize(df: DataFrame, features: list[str], prefix: str = "z_") -> DataF
     """Add ``z_<feature>`` columns: z-scores with the mean and sample standard deviation over ``df``."""
     stats = standard_scaler_stats(df, features)
     return df.withColumns({f"{prefix}{c}": z_score(c, *stats[c]) for c in features})
-
-
-def impute_means_by_group(df: DataFrame, group_col: str, features: list[str] = TRAINING_FEATURES) -> DataFrame:
-    """Fill null and NaN with the mean over the row's own group (e.g. its snapshot).
-
-    The per-group means form a table of one row per group, which is joined back.
-    """
-    means = df.groupBy(group_col).agg(*[F.avg(_value(c)).alias(f"_mean_{c}") for c in features])
-    joined = df.join(means, group_col)
-    filled = joined.withColumns({c: F.coalesce(_value(c), F.col(f"_mean_{c}")) for c in features})
-    return filled.drop(*[f"_mean_{c}" for c in features])
-
-
-def groups_missing_a_feature(df: DataFrame, group_col: str, features: list[str] = TRAINING_FEATURES) -> list:
-    """Groups in which some feature has no non-null, non-NaN value (they cannot be imputed)."""
-    means = df.groupBy(group_col).agg(*[F.avg(_value(c)).alias(f"m_{c}") for c in features])
-    cond = None
-    for c in features:
-        cond = F.col(f"m_{c}").isNull() if cond is None else cond | F.col(f"m_{c}").isNull()
-    return [r[0] for r in means.where(cond).select(group_col).collect()]

@@ -22,15 +22,15 @@ def profile_clusters(assignments: DataFrame, features: list[str] = PROFILE_FEATU
 
 def train_segments(prepared: DataFrame, id_cols: list[str], features: list[str] = TRAINING_FEATURES,
                    group_cols: list[str] | None = None, k: int = 3, seed: int = 42,
-                   max_rounds: int = 20, tol: float = 1e-4) -> tuple[DataFrame, KMeansResult]:
+                   max_rounds: int | None = None, tol: float = 1e-6) -> tuple[DataFrame, KMeansResult]:
     """Standardise, cluster and profile; returns one row per (group, cluster) and the fit.
 
-    The rounds continue past ``tol``-sized moves until the centres stop moving,
-    up to ``max_rounds``, so that every centre is the mean of its rows.
+    The rounds continue until no centre moves by more than ``tol``, however many that takes
+    unless ``max_rounds`` is given, so every centre is the mean of its rows.
     """
     group_cols = list(group_cols or [])
     fit = kmeans(prepared, features, id_cols, group_cols=group_cols, k=k, max_rounds=max_rounds, seed=seed,
-                 tol=0.0)
+                 tol=tol)
     profile = profile_clusters(fit.assignments, features, group_cols)
     keys = group_cols + ["cluster"]
     result = (profile.join(fit.centres.select(*keys, "centre"), keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -18,10 +19,10 @@ from shopseg.operators.cleaning import clean_listings as clean_lines
 from shopseg.operators.cleaning import to_listing_records
 from shopseg.operators.kmeans import kmeans
 from shopseg.operators.scoring import score_one_model
-from shopseg.operators.sequencing import assign_positions
+from shopseg.operators.sequencing import assign_positions, positions_and_total, third_cutoffs
 from shopseg.operators.training import train_segments
 from shopseg.plans.export_jobs import encode_records
-from shopseg.plans.log_jobs import STANDARDIZE_FEATURES_SQL, prepared_features, snapshot_rows
+from shopseg.plans.log_jobs import STANDARDIZE_FEATURES_SQL, prepared_features
 from shopseg.plans.model_jobs import cluster_stats_documents
 from shopseg.plans.topic_jobs import accepted_messages
 from shopseg.schema import TRAINING_FEATURES, require_columns
@@ -146,8 +147,8 @@ def _first_rows(log: DataFrame, p: int | None) -> DataFrame:
     return assign_positions(log, ["arrival_seq"], "_pos").where(F.col("_pos") <= p).drop("_pos")
 
 
-def train_snapshot(log: DataFrame, p: int | None = None, k: int = 3, seed: int = 42, max_rounds: int = 20,
-                   tol: float = 1e-4, model_path: str | None = None, profile_path: str | None = None,
+def train_snapshot(log: DataFrame, p: int | None = None, k: int = 3, seed: int = 42, max_rounds: int | None = None,
+                   tol: float = 1e-6, model_path: str | None = None, profile_path: str | None = None,
                    overwrite: bool = False, name: str = "snapshot"):
     """Prepare the first ``p`` logged rows, standardise, fit k segments, profile them; optionally save.
 
@@ -165,7 +166,7 @@ def train_snapshot(log: DataFrame, p: int | None = None, k: int = 3, seed: int =
         scaler = fit.scaler.first()
         centres = [(r["cluster"], list(r["centre"])) for r in fit.centres.collect()]
         save_model_table(model_rows(log.sparkSession, name, FEATURES, (scaler["scaler_mean"], scaler["scaler_std"]),
-                                    centres, k, seed, max_rounds, tol), model_path, overwrite)
+                                    centres, k, seed, fit.rounds, tol), model_path, overwrite)
     if profile_path:
         docs = cluster_stats_documents(profile.withColumn("model_name", F.lit(name)))
         write_json_documents(docs, "model_name", "stats_json", profile_path)
@@ -180,46 +181,35 @@ def train_snapshot_segments(spark: SparkSession, tables_dir: str, p: int | None
                           profile_path=os.path.join(folder, "profile"), overwrite=overwrite)
 
 
-def train_grouped_snapshots(snaps: DataFrame, id_col: str, k: int = 3, seed: int = 42, max_rounds: int = 20,
-                            folder: str | None = None) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Train every snapshot separately in one grouped fit; each uses its own means, scaler and centres.
+def train_snapshots(snapshots: dict[str, DataFrame], folder: str, overwrite: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """Train each snapshot by jobs of its own, all side by side; returns the profiles and a status for each.
 
-    A snapshot whose feature has no value at all cannot be imputed: it gets a
-    failed status and the others go on. With ``folder``, each snapshot's model
-    rows go to ``folder/models`` and its JSON profile to ``folder/profiles``
-    (one folder per snapshot), and the statuses to ``folder/status``.
+    Whatever fails for one snapshot, fit or write, becomes its status and leaves the others alone.
+    Models, profiles and the table of statuses lie under ``folder``.
     """
-    spark = snaps.sparkSession
-    failed = prep.groups_missing_a_feature(snaps, "snapshot", FEATURES)
-    status = [(s, "failed: a feature has no value to impute with") for s in failed]
-    ok = snaps.where(~F.col("snapshot").isin(failed)) if failed else snaps
-    prepared = prep.filter_valid_discount(prep.impute_means_by_group(ok, "snapshot", FEATURES))
-    profile, fit = train_segments(prepared, [id_col], FEATURES, group_cols=["snapshot"], k=k, seed=seed,
-                                  max_rounds=max_rounds)
-    profile = profile.checkpoint(eager=True)
-    trained = [r[0] for r in profile.select("snapshot").distinct().collect()]
-    status += [(s, "trained") for s in trained]
-    if folder:
-        models = (fit.centres.join(fit.scaler, "snapshot")
-                  .select(F.col("snapshot").alias("model_name"), F.col("cluster").cast("int"),
-                          F.array(*[F.lit(c) for c in FEATURES]).alias("features"), "scaler_mean",
-                          F.transform("scaler_std", lambda x: F.coalesce(x, F.lit(0.0))).alias("scaler_std"),
-                          "centre", F.lit(k).alias("k"), F.lit(seed).cast("bigint").alias("seed"),
-                          F.lit(max_rounds).alias("max_iter"), F.lit(1e-4).alias("tol"),
-                          F.current_timestamp().alias("trained_at")))
-        models.write.mode("overwrite").partitionBy("model_name").parquet(os.path.join(folder, "models"))
-        docs = cluster_stats_documents(profile.withColumnRenamed("snapshot", "model_name"))
-        write_json_documents(docs, "model_name", "stats_json", os.path.join(folder, "profiles"))
-        spark.createDataFrame(status, "snapshot string, status string").write.mode("overwrite").parquet(
-            os.path.join(folder, "status"))
-    return profile.select("snapshot", *PROFILE_COLUMNS), status
+    spark = next(iter(snapshots.values())).sparkSession
+
+    def train(name: str) -> tuple[DataFrame | None, str]:
+        try:
+            profile = train_snapshot(snapshots[name], model_path=f"{folder}/models/{name}", overwrite=overwrite, name=name,
+                                     profile_path=f"{folder}/profiles/{name}")
+            return profile.select(F.lit(name).alias("snapshot"), "*"), "trained"
+        except Exception as error:
+            return None, f"failed: {error}"
+
+    with ThreadPoolExecutor(len(snapshots)) as side_by_side:
+        results = dict(zip(snapshots, side_by_side.map(train, snapshots), strict=True))
+    status = {name: state for name, (_, state) in results.items()}
+    spark.createDataFrame(list(status.items()), "snapshot string, status string").write.mode("overwrite").parquet(f"{folder}/status")
+    profiles = [profile for profile, _ in results.values() if profile is not None]
+    return functools.reduce(DataFrame.unionByName, profiles, spark.createDataFrame([], SNAPSHOT_PROFILE)), status
 
 
 def train_progressive_segments(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Separate three-segment models for the small, medium and full snapshots of the log."""
-    snaps = snapshot_rows(records(spark, tables_dir).select("arrival_seq", *FEATURES)).drop("position")
-    profile, _ = train_grouped_snapshots(snaps, "arrival_seq", folder=folder or scratch_path(spark, "progressive"))
-    return profile
+    rows, n = positions_and_total(records(spark, tables_dir).select("arrival_seq", *FEATURES), ["arrival_seq"])
+    snapshots = {name: rows.where(F.col("position") <= cut).drop("position") for name, cut in third_cutoffs(n).items()}
+    return train_snapshots(snapshots, folder or scratch_path(spark, "progressive"))[0]
 
 
 def train_while_ingesting(spark: SparkSession, topic_path: str, expected: int,

@@ -158,8 +158,8 @@ def backfill_log_from_export(spark: SparkSession, tables_dir: str, load_time: dt
         "row_no", "seq", *EXPORT_COLUMNS, "timestamp")
 
 
-def segment_catalogue_from_export(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42,
-                                  max_rounds: int = 20) -> DataFrame:
+def segment_catalogue_from_export(spark: SparkSession, tables_dir: str, k: int = 3,
+                                  seed: int = 42) -> DataFrame:
     """Flagship: clean the export's numbers, keep valid discounts, standardise, cluster into segments, profile.
 
     Missing numbers were already cleaned to 0.0 / 0, so nothing is imputed.
@@ -167,5 +167,5 @@ def segment_catalogue_from_export(spark: SparkSession, tables_dir: str, k: int =
     clean = clean_lines(read_table(spark, tables_dir, LISTING_EXPORT))
     features = clean.select("row_no", *[F.col(c).cast("double").alias(c) for c in TRAINING_FEATURES])
     kept = filter_valid_discount(features)
-    profile, _ = train_segments(kept, ["row_no"], TRAINING_FEATURES, k=k, seed=seed, max_rounds=max_rounds)
+    profile, _ = train_segments(kept, ["row_no"], TRAINING_FEATURES, k=k, seed=seed)
     return profile

@@ -2,10 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from shopseg.operators.kmeans import kmeans
+from shopseg.operators.kmeans import _seed_in_parallel, kmeans
+from shopseg.operators.training import train_segments
 from shopseg.plans import clustering_jobs as C
 from shopseg.plans import request_jobs as R
+from shopseg.sources.models import load_models
 from tests.conftest import tables
 
 
@@ -75,6 +79,52 @@ def test_training_profile_matches_its_rows(spark):
     assert sorted(prof["cluster"]) == list(range(len(prof)))
 
 
+def test_training_goes_on_until_settled(spark):
+    # On an evenly filled line the borders between clusters creep for many rounds.
+    rows = spark.range(3000).selectExpr("id", "pow(id / 3000, 4) AS x")
+    profile, fit = train_segments(rows, ["id"], ["x"], k=7, seed=1)
+    assert fit.converged and fit.rounds > 20
+    out = fit.assignments.toPandas()
+    check_laws(out, ["x"], k=7)
+    z = (out["x"] - out["x"].mean()) / out["x"].std()
+    for r in profile.collect():
+        mine = out["cluster"] == r.cluster
+        assert abs(z[mine].mean() - r.centre[0]) < 1e-3 and r.n_rows == mine.sum()
+        assert abs(out["x"][mine].mean() - r.avg_x) < 1e-9
+
+
+def test_passes_to_seed_do_not_grow_with_the_number_of_centres(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    spots = rng.permutation(100)[:20]
+    rows = spark.createDataFrame([(i, float(spots[i % 20] // 10), float(spots[i % 20] % 10), i % 20) for i in range(600)],
+                                 "id long, a double, b double, truth int")
+    passes, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: passes.append(1) or collect(df))
+    counts = {}
+    for k in (5, 20):
+        vectors = rows.withColumn("_z", F.array("a", "b")).withColumn("_g", F.struct(F.lit(0)))
+        passes.clear()
+        centres = _seed_in_parallel(vectors, k, 42, ["id"])
+        counts[k] = len(passes)
+        assert len({tuple(c) for _, c in centres}) == k
+    assert counts[5] == counts[20]
+    monkeypatch.undo()
+    out = kmeans(rows, ["a", "b"], ["id"], k=20).assignments.toPandas()
+    assert len(set(zip(out["truth"], out["cluster"], strict=True))) == 20
+
+
+def test_one_failing_snapshot_leaves_the_others_trained(spark, tmp_path):
+    log = spark.read.parquet(tables("sf0.001") + "/listing_records.parquet")
+    empty = log.withColumn("rating", F.lit(None).cast("double"))
+    (tmp_path / "models" / "taken").mkdir(parents=True)  # a model is only replaced when asked
+    profiles, status = C.train_snapshots({"good": log, "empty": empty, "taken": log, "fine": log}, str(tmp_path))
+    assert {r.snapshot for r in profiles.collect()} == {"good", "fine"}
+    assert {name: state.split(":")[0] for name, state in status.items()} == {
+        "good": "trained", "fine": "trained", "empty": "failed", "taken": "failed"}
+    assert spark.read.parquet(f"{tmp_path}/status").count() == 4
+    assert len(load_models(spark.read.parquet(f"{tmp_path}/models/fine"))["fine"].centres) == 3
+
+
 def test_requests_are_clustered_alone(spark):
     out = R.serve_segment_requests(spark, tables("sf0.001")).toPandas()
     import pandas as pd

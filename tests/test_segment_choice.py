@@ -73,4 +73,4 @@ def test_second_backfill_appends_nothing(spark, tmp_path):
     for _ in range(2):
         rows = backfill_log_from_export(spark, tables("sf0.001"), folder=str(tmp_path / "log"))
     assert spark.read.parquet(str(tmp_path / "log/log")).count() == rows.count()
-    assert spark.read.parquet(str(tmp_path / "log/ledger")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "log/claims")).count() == 1
