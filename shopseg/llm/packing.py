@@ -4,7 +4,7 @@ Only the lengths of pieces matter for packing, and there are at most ``capacity`
 of them. So the bins are planned from the number of pieces of each length: a plan
 is a list of kinds of bins, each with the lengths it holds and how many such bins
 there are. Best fit, longest first, makes the plan; a local search then exchanges
-pieces between underfull bins so that full bins get fuller and others empty. The
+pieces between two underfull bins at a time, so that one gets fuller and the other empties. The
 plan's size depends on the capacity, not on the number of documents. Spark numbers
 the pieces of each length and looks up the place of each in the plan.
 """
@@ -15,7 +15,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,11 +24,6 @@ from pyspark.sql import functions as F
 from shopseg.llm.common import stored, table
 from shopseg.llm.tokens import encoder, read_tokenizer, texts_of
 
-#: How many exchanges the local search tries at most before it keeps what it has.
-SEARCH_STEPS = 20_000
-#: How many of the fullest and emptiest kinds of bins an exchange is sought among.
-NEAREST = 200
-
 Plan = dict[tuple[int, ...], int]
 
 
@@ -64,54 +59,52 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
 
 
 def exchange(low: tuple[int, ...], high: tuple[int, ...], capacity: int) -> tuple[tuple, tuple] | None:
-    """The pieces to move from the emptier bin to the fuller one and back, for the largest gain, if any fits."""
-    free, best, found = capacity - sum(high), 0, None
-    gives = {(a,) for a in low} | set(combinations(sorted(low), 2))
-    for give in gives:
-        for take in {()} | {(b,) for b in high}:
-            gain = sum(give) - sum(take)
-            if best < gain <= free:
-                best, found = gain, (give, take)
-    return found
-
+    """What both bins hold after the exchange that fills one of them best, or None if none fills it better than now.
 
-def without(held: tuple[int, ...], pieces: tuple[int, ...]) -> tuple[int, ...]:
-    return tuple((Counter(held) - Counter(pieces)).elements())
+    Bit ``n`` of a number says that some of the pieces seen so far add up to ``n``.
+    """
+    pieces, sums, limit = low + high, [1], (2 << capacity) - 1
+    for length in pieces:
+        sums.append((sums[-1] | sums[-1] << length) & limit)
+    fill = sums[-1].bit_length() - 1
+    if fill <= max(sum(low), sum(high)):
+        return None
+    rest, full = [], []
+    for length, before in zip(reversed(pieces), reversed(sums[:-1]), strict=True):
+        if before >> fill & 1:
+            rest.append(length)
+        else:
+            full.append(length)
+            fill -= length
+    return tuple(sorted(rest, reverse=True)), tuple(sorted(full, reverse=True))
 
 
-def local_search(plan: Plan, capacity: int, steps: int = SEARCH_STEPS) -> Plan:
-    """Moves pieces, one for one, two for one or alone, from the emptiest bins to fuller ones.
+def local_search(plan: Plan, capacity: int) -> Plan:
+    """Exchanges pieces, one for one, two for one, alone or any others, between underfull bins.
 
-    Each exchange raises the sum of squared fills. The search ends when the bins
-    are as few as their total length allows, when no exchange is left, or after
-    ``steps`` tries.
+    Each exchange raises the sum of squared fills. The search ends when the bins are as
+    few as their total length allows, or when no two bins have an exchange left. Each pair of
+    kinds is tried once, the emptiest bins first.
     """
     plan = dict(plan)
     fewest = -(-sum(sum(held) * n for held, n in plan.items()) // capacity)
-    settled: set[tuple[int, ...]] = set()
-    while steps > 0 and sum(plan.values()) > fewest:
+    tried: set[tuple[tuple, tuple]] = set()
+    while sum(plan.values()) > fewest:
         underfull = sorted((held for held in plan if sum(held) < capacity), key=sum)
-        low = next((held for held in underfull if held not in settled), None)
-        if low is None:
-            break
-        for high in underfull[::-1][:NEAREST]:
-            steps -= 1
-            if sum(high) < sum(low) or (high == low and plan[low] < 2):
+        for low, high in combinations_with_replacement(underfull, 2):
+            if (low, high) in tried or low == high and plan[low] < 2:
                 continue
             if found := exchange(low, high, capacity):
-                give, take = found
-                n = plan[low] // 2 if high == low else min(plan[low], plan[high])
-                for held in (low, high):
-                    plan[held] -= n
-                for held in (without(low, give) + take, without(high, take) + give):
-                    if held:
-                        held = tuple(sorted(held, reverse=True))
-                        plan[held] = plan.get(held, 0) + n
-                plan = {held: k for held, k in plan.items() if k}
-                settled.clear()
                 break
+            tried.add((low, high))
         else:
-            settled.add(low)
+            break
+        n = plan[low] // 2 if high == low else min(plan[low], plan[high])
+        for held in (low, high):
+            plan[held] -= n
+        for held in filter(None, found):
+            plan[held] = plan.get(held, 0) + n
+        plan = {held: k for held, k in plan.items() if k}
     return plan
 
 

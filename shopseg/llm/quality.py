@@ -3,8 +3,10 @@
 What is normal differs between sources, so each language and source gets a robust
 estimate of its own: the minimum covariance determinant. From the median and the
 quartiles on, the estimate is repeated over the three quarters of documents
-nearest to it, until its determinant no longer falls. Documents too far from the
-estimate, by Mahalanobis distance, are rejected. Everything here is Spark SQL.
+nearest to it, until its determinant no longer falls. The fewer documents a source
+has, the more its estimate leans on that of its language, and this on that of all.
+Documents too far from the estimate, by Mahalanobis distance, are rejected.
+Everything here is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from shopseg.llm.common import stored, table
 
 SPACE = r"[ \\t\\n\\x0B\\f\\r]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: Share of a group that estimates rest on, and the least number of documents for a group of its own.
-CORE, SMALLEST = 0.75, 200
+#: Share of a group that estimates rest on, and how many documents the estimate of the wider group counts for.
+CORE, WIDER = 0.75, 200
 #: Standard deviations that a statistic has at least, so that near-equal documents do not make outliers of tables or lists.
 LEAST_SPREAD = (0.15, 0.15, 0.15, 0.15)
 #: Squared distance beyond which a document is an outlier; a normal vector of four exceeds it once in 10 million.
 FARTHEST = 39.0
 MEDIAN_SQUARE = 3.357
-STEPS = 10
 VECTOR = ("x0", "x1", "x2", "x3")
 PAIRS = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
 
@@ -68,13 +69,12 @@ def factored(estimates: DataFrame) -> DataFrame:
         estimates = estimates.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor) if i == j
                                          else rest / F.col(f"l{j}{j}"))
     log_det = sum((2 * F.log(f"l{i}{i}") for i in range(len(VECTOR))), F.lit(0.0))
-    return estimates.select("peers", *(f"m{i}" for i in range(len(VECTOR))), *(f"l{i}{j}" for i, j in PAIRS),
-                            log_det.alias("log_det"))
+    return estimates.withColumn("log_det", log_det)
 
 
 def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Adds the squared Mahalanobis distance of each row to the estimate of its peers."""
-    rows = rows.join(estimates, "peers", "left")
+    rows = rows.join(estimates.drop(*(f"c{i}{j}" for i, j in PAIRS)), "peers", "left")
     for i in range(len(VECTOR)):
         known = sum((F.col(f"l{i}{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
         rows = rows.withColumn(f"y{i}", (F.col(VECTOR[i]) - F.col(f"m{i}") - known) / F.col(f"l{i}{i}"))
@@ -82,13 +82,13 @@ def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Location and factored scatter of the vectors of each group of ``peers``."""
+    """Location ``m_i`` and scatter ``c_ij`` of the vectors of each group of ``peers``, ``n`` rows, and their median distance."""
     quartiles = rows.groupBy("peers").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in VECTOR))
     start = quartiles.select("peers", *(F.col(x)[1].alias(f"m{i}") for i, x in enumerate(VECTOR)),
                              *((((F.col(VECTOR[i])[2] - F.col(VECTOR[i])[0]) / 1.349) ** 2 if i == j else F.lit(0.0))
                                .alias(f"c{i}{j}") for i, j in PAIRS))
     estimates, before = stored(factored(start), "estimates"), None
-    for _ in range(STEPS):
+    while True:
         measured = with_distance(rows, estimates).select("peers", *VECTOR, "distance")
         limits = stored(measured.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("limit")), "limits")
         core = measured.join(limits, "peers").where("distance <= limit")
@@ -100,8 +100,17 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
             break
         before = now
     # The core is narrower than the whole; the median distance says by how much.
-    spread = with_distance(rows, estimates).groupBy("peers").agg(F.percentile_approx("distance", 0.5).alias("median"))
-    return estimates.join(stored(spread, "spread"), "peers")
+    spread = with_distance(rows, estimates).groupBy("peers").agg(F.percentile_approx("distance", 0.5).alias("median"),
+                                                                       F.count("*").alias("n"))
+    return stored(estimates.join(spread, "peers"), "settled-estimates")
+
+
+def steadied(own: DataFrame, wider: DataFrame) -> DataFrame:
+    """Estimates of groups, each averaged with that of the group ``wider`` has for it, which counts for ``WIDER`` documents."""
+    values = [*(f"m{i}" for i in range(len(VECTOR))), *(f"c{i}{j}" for i, j in PAIRS), "median"]
+    both = own.join(wider.select(F.col("peers").alias("wider"), *(F.col(x).alias(f"wider_{x}") for x in values)), "wider")
+    part = F.col("n") / (F.col("n") + WIDER)
+    return both.select("peers", "n", *((part * F.col(x) + (1 - part) * F.col(f"wider_{x}")).alias(x) for x in values))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -110,8 +119,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     ``base_failed`` says that a text has under 50 words, or that over half of them lie in
     three-word passages it holds more than once. The others are compared with
-    those of their language and source; where these are few, with all of their language,
-    or else with all documents, those of large sources included. A missing language or source is a group like others.
+    those of their language and source, steadied by their language and by all documents
+    where these are few. A missing language or source is a group like others.
     A missing text fails. Repeated rows are judged each.
     """
     missing = F.lit("\0")
@@ -121,19 +130,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stored(counted.withColumn("base_failed", failed)
                      .withColumns(dict(zip(VECTOR, vector(), strict=True))), "text-counts")
-    sizes = counted.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    sizes = stored(sizes, "group-sizes")
-    of_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    levels = [F.concat_ws("\1", F.lit("source"), "lang", "source"), F.concat_ws("\1", F.lit("language"), "lang"), F.lit("all")]
-    peers = F.when(F.col("n") >= SMALLEST, levels[0]).when(F.col("n_lang") >= SMALLEST, levels[1]).otherwise(levels[2])
-    groups = stored(sizes.join(of_lang, "lang").select("lang", "source", peers.alias("peers")), "peers")
-    # A document counts in each group that it belongs to and that some document is compared with.
-    members = stored(groups.select("lang", "source", F.explode(F.array(*levels)).alias("peers"))
-                     .join(groups.select("peers").distinct(), "peers", "left_semi"), "members")
-    rows = counted.join(groups, ["lang", "source"], "left")
-    estimates = robust_estimates(counted.where("not base_failed").join(members, ["lang", "source"]).select("peers", *VECTOR))
-    scale = F.greatest(F.col("median") / MEDIAN_SQUARE, F.lit(1.0))
-    judged = with_distance(rows, estimates).withColumn("distance", F.col("distance") / scale)
+    of_source, of_lang = F.concat_ws("\1", F.lit("source"), "lang", "source"), F.concat_ws("\1", F.lit("language"), "lang")
+    levels = F.explode(F.array(of_source, of_lang, F.lit("all")))
+    found = robust_estimates(counted.where("not base_failed").select(levels.alias("peers"), *VECTOR))
+    kind, lang_of = F.substring_index("peers", "\1", 1), F.concat_ws("\1", F.lit("language"), F.split("peers", "\1")[1])
+    of_langs = steadied(found.where(kind == "language").withColumn("wider", F.lit("all")), found.where("peers = 'all'"))
+    of_sources = steadied(found.where(kind == "source").withColumn("wider", lang_of), of_langs)
+    judged = with_distance(counted.withColumn("peers", of_source), stored(factored(of_sources), "steadied-estimates"))
+    judged = judged.withColumn("distance", F.col("distance") / F.greatest(F.col("median") / MEDIAN_SQUARE, F.lit(1.0)))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))
     return judged.select(F.col("id").alias(id_col), *COUNTS, "base_failed", "distance", kept.alias("kept"))
 

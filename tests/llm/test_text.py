@@ -149,6 +149,41 @@ def test_search_empties_a_bin():
     assert packing.local_search({(6, 2): 1, (5, 3): 1, (4,): 1}, 10) in ({(6, 4): 1, (5, 3, 2): 1},)
 
 
+def fewest_bins(lengths, capacity):
+    """By trying every bin for every piece."""
+    best = len(lengths)
+
+    def put(i, bins):
+        nonlocal best
+        if len(bins) >= best:
+            return
+        if i == len(lengths):
+            best = len(bins)
+            return
+        for j in range(len(bins)):
+            if bins[j] + lengths[i] <= capacity and bins[j] not in bins[:j]:
+                put(i + 1, [*bins[:j], bins[j] + lengths[i], *bins[j + 1:]])
+        put(i + 1, [*bins, lengths[i]])
+
+    put(0, [])
+    return best
+
+
+def test_search_saves_bins_that_best_fit_needs():
+    random.seed(6)
+    saved = 0
+    for _ in range(150):
+        lengths = sorted(random.choices(range(15, 40), k=11), reverse=True)
+        first = packing.best_fit(Counter(lengths), 100)
+        plan = packing.local_search(first, 100)
+        assert Counter(x for held, n in plan.items() for x in held * n) == Counter(lengths)
+        assert all(sum(held) <= 100 for held in plan)
+        best = fewest_bins(lengths, 100)
+        assert best <= sum(plan.values()) <= sum(first.values())
+        saved += sum(first.values()) > sum(plan.values()) == best
+    assert saved >= 5
+
+
 def test_documents_are_packed_without_gaps(docs):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -191,6 +226,56 @@ def test_rare_sources_are_compared_with_large_ones(spark):
     assert {i for i, r in got.items() if not r.kept} == {900, 901, 902}
 
 
+def plain_estimate(x):
+    """Median, quartiles and steps of the minimum covariance determinant, in numpy: mean, covariance and median distance."""
+    def quantile(values, part):
+        return np.sort(values)[int(np.ceil(part * len(values))) - 1]
+
+    def distances(mean, cov):
+        lower = np.zeros((4, 4))
+        for i in range(4):
+            for j in range(i + 1):
+                rest = cov[i, j] - lower[i, :j] @ lower[j, :j]
+                lower[i, j] = np.sqrt(max(rest, 0) + 0.15 ** 2) if i == j else rest / lower[j, j]
+        return (np.linalg.solve(lower, (x - mean).T) ** 2).sum(axis=0), 2 * np.log(np.diag(lower)).sum()
+
+    mean = np.array([quantile(v, 0.5) for v in x.T])
+    cov, before = np.diag([((quantile(v, 0.75) - quantile(v, 0.25)) / 1.349) ** 2 for v in x.T]), None
+    while True:
+        d, _ = distances(mean, cov)
+        core = x[d <= quantile(d, 0.75)]
+        mean, cov = core.mean(axis=0), np.cov(core.T, bias=True)
+        d, det = distances(mean, cov)
+        if before is not None and det > before - 0.01:
+            return mean, cov, quantile(d, 0.5), lambda m, c: distances(m, c)[0]
+        before = det
+
+
+def test_distances_match_a_plain_estimate(spark):
+    random.seed(8)
+    words = ["".join(random.choices("abcdefgh", k=random.randint(1, 9))) for _ in range(300)]
+    texts = [" ".join(w + "%" * (random.random() < i % 5 / 20) for w in random.choices(words[i % 40:], k=60 + i % 30))
+             for i in range(60)]
+    docs = spark.createDataFrame([(i, x, "en", "web") for i, x in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    x = np.array([tuple(r) for r in quality.with_counts(docs).orderBy("doc_id").select(*quality.vector()).collect()])
+    mean, cov, median, distances = plain_estimate(x)  # the source is all of its language, and this is all there is
+    got = by_id(quality.judge(docs))
+    assert np.allclose([got[i].distance for i in range(60)], distances(mean, cov) / max(median / 3.357, 1), rtol=1e-6)
+
+
+def test_a_small_source_of_its_own_kind_is_judged_by_itself_too(spark):
+    random.seed(3)
+    words = ["".join(random.choices("abcdefgh", k=random.randint(2, 9))) for _ in range(500)]
+    web = [(i, " ".join(random.choices(words, k=80)), "en", "web") for i in range(300)]
+    tables = [(1000 + i, " ".join(w + "%" * (j % 3 == 0) for j, w in enumerate(random.choices(words, k=80))), "en", "tables")
+              for i in range(150)]
+    alone = [(2000, tables[0][1], "en", "other")]
+    got = by_id(quality.judge(spark.createDataFrame(web + tables + alone, "doc_id long, text string, lang string, source string")))
+    assert got[1000].distance < got[2000].distance / 2
+    assert all(got[i].kept for i in range(1000, 1150))
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert suffix_dedup.without_repeats(none).count() == 0
