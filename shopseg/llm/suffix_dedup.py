@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 
 from shopseg.llm.common import group_count, stored, table
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+#: Blocks of documents for each bucket of hashes. A block sends a row to each bucket.
+BLOCKS_PER_BUCKET = 4
 CHUNK = 1 << 18
 NO_ID = 2**63 - 1
 MESSAGE = "block int, bucket int, kind int, payload binary"
@@ -61,6 +63,7 @@ class Block:
     """
 
     def __init__(self, rows: pa.Table, id_col: str, text_col: str, replies: pa.Table):
+        pa.default_memory_pool().release_unused()  # what the block before this one has left
         ids = rows.column(id_col).cast(pa.int64()).fill_null(NO_ID).to_numpy()
         order = np.argsort(ids, kind="stable")
         self.rows, self.ids = rows.take(order), ids[order]
@@ -269,18 +272,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.drop("kept", "n_bytes", "spans", "__block")
     groups = group_count(docs, F.octet_length(text_col), BLOCK_BYTES)
     blocks = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).cast("int"))
-    others = [c for c in docs.columns if c != text_col]
+    others, buckets = [c for c in docs.columns if c != text_col], groups // BLOCKS_PER_BUCKET + 1
 
     def send_hashes(rows: pa.Table, copies: pa.Table) -> pa.Table:
         hashes = np.unique(sample(Block(rows, id_col, text_col, copies), cover)[0])
-        cuts = slices(hashes, groups)
+        cuts = slices(hashes, buckets)
         return messages(rows.column("__block")[0].as_py(), 0,
-                        ((i, hashes[cuts[i]:cuts[i + 1]].tobytes()) for i in range(groups)))
+                        ((i, hashes[cuts[i]:cuts[i + 1]].tobytes()) for i in range(buckets)))
 
     def send_surroundings(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        found = Repeats(Block(rows, id_col, text_col, replies), cover, groups, replies)
+        found = Repeats(Block(rows, id_col, text_col, replies), cover, buckets, replies)
         return messages(rows.column("__block")[0].as_py(), 0,
-                        ((i, found.sent[found.cuts[i]:found.cuts[i + 1]].tobytes()) for i in range(groups)))
+                        ((i, found.sent[found.cuts[i]:found.cuts[i + 1]].tobytes()) for i in range(buckets)))
 
     def sort_bucket(rows: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_buffer(), cover.entry) for x in rows.column("payload")]
@@ -291,7 +294,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = Block(rows, id_col, text_col, replies)
-        found = Repeats(block, cover, groups, replies)
+        found = Repeats(block, cover, buckets, replies)
         gone, starts = found.removed(replies), np.zeros(block.size + 1, bool)
         for k in range(cover.offsets):
             starts[found.at[(gone >> np.uint64(k) & np.uint64(1)).astype(bool)] - k] = True
