@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shopseg.llm.common import group_count, stored, table
 from shopseg.llm.shared_files import new_file, new_folder, read_file
-from shopseg.llm.tokens import texts_of
+from shopseg.llm.tokens import byte_strings, texts_of
 
 MOST_WORDS = 4
 BLOCK_BYTES = 8 << 20
@@ -81,7 +81,7 @@ def words_in(text: bytes, ends: np.ndarray, langs: list[str]) -> tuple[pa.Dictio
 
 def values_of(column: pa.DictionaryArray) -> np.ndarray:
     """A 64-bit value for each word."""
-    known = column.dictionary.cast(pa.binary()).to_pylist()
+    known = byte_strings(column.dictionary.cast(pa.large_binary()))
     return np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))[column.indices.to_numpy()]
 
 
@@ -221,8 +221,17 @@ def collocations(docs: DataFrame, least: int = 30, scale: int = 2_000_000, most_
     return held.join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
+def best_of_each(rows: DataFrame, group: str, order: list[Column], spread: str, most: int, parts: int = 64) -> DataFrame:
+    """The first ``most`` rows of each group with their ``rank``. Each group is dealt to parts, which send on only their best."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(spread), F.lit(parts)))
+    for keys in ([group, "part"], [group]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= most)
+    return rows.drop("part")
+
+
 def best_collocations(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:
     """The phrases of each language that hold together best."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = collocations(table(spark, tables_dir, "documents")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= most).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    found = collocations(table(spark, tables_dir, "documents"))
+    best = best_of_each(found, "lang", [F.desc("score"), F.desc("a"), F.col("phrase")], "phrase", most)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

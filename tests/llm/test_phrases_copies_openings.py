@@ -82,6 +82,16 @@ def test_collocations(chatter):
     assert got == plain_phrases(rows, 30)[1]
 
 
+def test_best_of_each_language_breaks_ties_by_phrase(spark):
+    rows = [("en", f"p{i:03d}", i % 7) for i in range(300)] + [("fr", "é", 1), ("fr", "z", 1), ("fr", "\U0001f642", 1)]
+    got = phrases.best_of_each(spark.createDataFrame(rows, "lang string, phrase string, score long"), "lang",
+                               [F.desc("score"), F.col("phrase")], "phrase", 50).collect()
+    expected = sorted((x for x in rows if x[0] == "en"), key=lambda x: (-x[2], x[1]))[:50]
+    expected += sorted((x for x in rows if x[0] == "fr"), key=lambda x: x[1].encode())
+    assert [(r.lang, r.phrase, r.score) for r in sorted(got, key=lambda r: (r.lang, r.rank))] == expected
+    assert sorted(r["rank"] for r in got) == sorted([*range(1, 51), 1, 2, 3])
+
+
 def test_texts_longer_than_a_block_are_cut_between_pieces(monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 10)
     for text in [b"", b"a b. c d e f g h i j k l. m", b"a.b.c.d.e.f.g.h.i.j.k.l.m.", b"abcdefghijklmnop"]:
