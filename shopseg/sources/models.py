@@ -1,8 +1,8 @@
 """Saved k-means models as a table: one row per (model_name, cluster) with the scaler and centre.
 
-A fitted model is tiny (k centres plus one scaler), so jobs bring the model
-table to the driver after checking its size and score rows with the centres
-as literals inside a native expression: no join with the data is needed.
+A fitted model is tiny (k centres plus one scaler), so jobs bring the models
+that they name to the driver and score rows with the centres as literals
+inside a native expression: no join with the data is needed.
 """
 
 from __future__ import annotations
