@@ -19,13 +19,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, numbers_as_text: bool = False) -> DataFrame:
     """Envelope columns plus ``reason``, ``accepted`` and the 17 record fields (null when rejected).
 
-    The broker time stays as ``broker_ts``; ``timestamp`` is the record's own field.
+    With ``numbers_as_text`` a number may also be JSON text. The broker time stays as ``broker_ts``; ``timestamp`` is the record's own field.
     """
     env = messages.withColumnRenamed("timestamp", "broker_ts")
-    return with_decoded(env)
+    return with_decoded(env, numbers_as_text=numbers_as_text)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:

@@ -91,5 +91,9 @@ def z_score(c: Column | str, mean: Column | float | None, std: Column | float |
 
 def standardize(df: DataFrame, features: list[str], prefix: str = "z_") -> DataFrame:
     """Add ``z_<feature>`` columns: z-scores with the mean and sample standard deviation over ``df``."""
-    stats = standard_scaler_stats(df, features)
-    return df.withColumns({f"{prefix}{c}": z_score(c, *stats[c]) for c in features})
+    return standardize_with(df, standard_scaler_stats(df, features), prefix)
+
+
+def standardize_with(df: DataFrame, stats: dict[str, tuple[float, float | None]], prefix: str = "z_") -> DataFrame:
+    """Add ``z_<feature>`` columns with a known mean and standard deviation of each feature."""
+    return df.withColumns({f"{prefix}{c}": z_score(c, *stats[c]) for c in stats})

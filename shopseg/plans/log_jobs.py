@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label, top_category
 from shopseg.operators import preparation as prep
 from shopseg.operators.cleaning import clean_listings
+from shopseg.operators.reviews import REVIEW_FIELDS, reviews_of
 from shopseg.operators.sequencing import (SNAPSHOT_NAMES, batch_numbers, explode_snapshots, positions_and_total,
                                           third_cutoffs, with_previous)
 from shopseg.plans import sqltext as S
@@ -345,3 +346,25 @@ COMPARE_EXPORT_WITH_LOG_SQL = (
     + "], lambda x: x IS NOT NULL) END AS changed_fields FROM e FULL JOIN l ON e.product_id = l.product_id) "
     "SELECT product_id, row_no, arrival_seq, CASE WHEN arrival_seq IS NULL THEN 'new' WHEN row_no IS NULL THEN 'gone' "
     "WHEN len(changed_fields) > 0 THEN 'changed' ELSE 'same' END AS status, changed_fields FROM b")
+
+
+def build_review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product and review, out of the comma-joined lists of reviewers, titles and texts in the log."""
+    return reviews_of(records(spark, tables_dir)).select("product_id", "review_id", *REVIEW_FIELDS, "first_seq", "last_seq")
+
+
+def _part_sql(c: str) -> str:
+    return f"nullif(nullif({S.strip(c)}, ''), 'nan')"
+
+
+BUILD_REVIEW_TABLE_SQL = (
+    "WITH l AS (SELECT product_id, arrival_seq, list_transform(string_split(review_id, ','), "
+    f"lambda x: coalesce({_part_sql('x')}, '')) AS ids, "
+    + ", ".join(f"string_split({c}, ',') AS {c}s" for c in REVIEW_FIELDS)
+    + " FROM listing_records), r AS (SELECT *, unnest(list_distinct(ids)) AS review_id FROM l), "
+    "v AS (SELECT product_id, review_id, arrival_seq, "
+    + ", ".join(f"CASE WHEN len({c}s) = len(ids) THEN {_part_sql(f'{c}s[list_position(ids, review_id)]')} END AS {c}"
+                for c in REVIEW_FIELDS)
+    + " FROM r WHERE review_id <> '') SELECT product_id, review_id, "
+    + ", ".join(f"arg_max({c}, arrival_seq) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in REVIEW_FIELDS)
+    + ", min(arrival_seq) AS first_seq, max(arrival_seq) AS last_seq FROM v GROUP BY 1, 2")

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.functions.labels import discount_label, price_rating_label, rating_count_label
-from shopseg.functions.messages import LOCAL_TIMESTAMP_PATTERN, utf8_text
+from shopseg.functions.messages import LOCAL_TIMESTAMP_PATTERN, NUMBER_PARSERS, utf8_text
 from shopseg.functions.times import utc_day, utc_hour
 from shopseg.operators import messages as M
 from shopseg.operators.scoring import score_one_model
 from shopseg.operators.sequencing import SNAPSHOT_NAMES
 from shopseg.plans import sqltext as S
-from shopseg.schema import DOUBLE_FIELDS, RECORD_FIELDS, TEXT_FIELDS
+from shopseg.schema import DOUBLE_FIELDS, RECORD_FIELDS, TEXT_FIELDS, TRAINING_FEATURES
 from shopseg.session import scratch_path
 from shopseg.sources.models import read_models
 from shopseg.sources.tables import TOPIC_MESSAGES, read_table, read_written, table_path
 from shopseg.sources.topic import envelope_file_stream
 from shopseg.streaming.counts import RunningCounts, distinct_stream, start_rows
-from shopseg.streaming.ingest import IngestPaths, finalize_snapshots, read_log, run_ingest
+from shopseg.streaming.ingest import (QUARANTINE_SCHEMA, IngestPaths, finalize_snapshots, read_log, read_replayed,
+                                      replay_quarantine, run_ingest)
+from shopseg.streaming.segments import run_segment_upkeep
 
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +138,67 @@ UPSERT_LISTING_TABLE_SQL = (
     + ", ".join(c for c in RECORD_FIELDS if c != "product_id") + " FROM r WHERE rk = 1")
 
 
+def maintain_product_segments(spark: SparkSession, tables_dir: str, model: str = "full", folder: str | None = None) -> DataFrame:
+    """Every product's current segment, the one before it and since when, kept up to date as the stream delivers.
+
+    With a ``folder`` of an earlier run the stream goes on from there.
+    """
+    source = envelope_file_stream(spark, table_path(tables_dir, TOPIC_MESSAGES))
+    return run_segment_upkeep(source, folder or scratch_path(spark, "segment-upkeep"), read_models(spark, tables_dir, model)[model])
+
+
+def _segments_sql() -> str:
+    z = " + ".join(
+        f"power(CASE WHEN mc.scaler_std[{i + 1}] = 0 THEN 0 ELSE (CAST(a.{c} AS DOUBLE) - mc.scaler_mean[{i + 1}]) "
+        f"/ mc.scaler_std[{i + 1}] END - mc.centre[{i + 1}], 2)" for i, c in enumerate(TRAINING_FEATURES))
+    ok = " AND ".join(f"NOT {S.absent(f'a.{c}')}" for c in TRAINING_FEATURES)
+    return (f"WITH {_DECODED_CTE}, {_accepted_sql()}, near AS (SELECT a.product_id, a.seq, arg_min(mc.cluster, ({z}, mc.cluster)) "
+            f"AS cluster FROM acc a, model_centres mc WHERE mc.model_name = 'full' AND a.product_id IS NOT NULL AND {ok} "
+            "GROUP BY 1, 2), steps AS (SELECT *, lag(cluster) OVER (PARTITION BY product_id ORDER BY seq) AS before FROM near), "
+            "runs AS (SELECT *, before IS DISTINCT FROM cluster AS starts FROM steps) "
+            "SELECT product_id, max(seq) AS seq, arg_max(cluster, seq) AS cluster, max(seq) FILTER (WHERE starts) AS since_seq, "
+            "arg_max_null(before, seq) FILTER (WHERE starts) AS previous_cluster, "
+            "count(*) FILTER (WHERE before <> cluster) AS moves FROM runs GROUP BY product_id")
+
+
+MAINTAIN_PRODUCT_SEGMENTS_SQL = _segments_sql()
+
+
+def replay_quarantined_messages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Repairs quarantined messages whose numbers were sent as text and adds them to the log.
+
+    Returns every message that the ingest put in quarantine, with its record and ``seq`` if it is in the log now.
+    With a ``folder`` of an earlier run the ingest goes on from there.
+    """
+    paths = stream_topic_into_log(spark, tables_dir, folder=folder)
+    replay_quarantine(topic(spark, tables_dir), paths)
+    rejected = read_written(spark, paths.quarantine, QUARANTINE_SCHEMA).select(*M.MESSAGE_ID, "reason")
+    added = read_replayed(spark, paths).select(*M.MESSAGE_ID, "seq", *RECORD_FIELDS)
+    return rejected.join(added, M.MESSAGE_ID, "left").select(
+        "partition", "offset", "reason", F.col("seq").isNotNull().alias("repaired"), "seq", *RECORD_FIELDS)
+
+
+def _replayed_sql() -> str:
+    parse = {"rating": S.rating, "rating_count": S.count, "discount_percentage": S.percent}
+
+    def text(f: str) -> str:
+        return f"json_extract_string(txt, '$.{f}')"
+
+    ok = " AND ".join(f"(json_type(txt, '$.{f}') = 'VARCHAR' OR {_ok_sql(f)})" if f in NUMBER_PARSERS else _ok_sql(f)
+                      for f in RECORD_FIELDS)
+    fields = ", ".join(f"CASE WHEN json_type(txt, '$.{f}') = 'VARCHAR' THEN {parse.get(f, S.price)(text(f))} "
+                       f"ELSE {_value_sql(f)} END AS {f}" if f in NUMBER_PARSERS else f"{_value_sql(f)} AS {f}" for f in RECORD_FIELDS)
+    return (f"WITH {_DECODED_CTE}, arr AS (SELECT c.*, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY \"offset\") "
+            f"AS arrival FROM c), fixed AS (SELECT topic, partition, \"offset\", (SELECT count(*) FROM dec WHERE accepted) + "
+            f"row_number() OVER (ORDER BY arrival, partition, \"offset\") AS seq, {fields.replace('CAST(json_extract(', 'TRY_CAST(json_extract(')} "
+            f"FROM arr WHERE reason = 'wrong_type' AND {ok}) SELECT d.partition, d.\"offset\", d.reason, seq IS NOT NULL AS repaired, seq, "
+            + ", ".join(f"fixed.{f}" for f in RECORD_FIELDS)
+            + " FROM dec d LEFT JOIN fixed USING (topic, partition, \"offset\") WHERE NOT d.accepted")
+
+
+REPLAY_QUARANTINED_MESSAGES_SQL = _replayed_sql()
+
+
 def _written_by_stream(spark: SparkSession, tables_dir: str, label: str, result, folder: str | None = None) -> DataFrame:
     """What ``result`` makes of each accepted message, appended to a table once, whichever batches read the message."""
     folder = folder or scratch_path(spark, label)

@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopseg.functions.messages import WRONG_TYPE
 from shopseg.operators.messages import ARRIVAL_ORDER, MESSAGE_ID, decode_messages, distinct_messages, with_arrival
 from shopseg.operators.sequencing import assign_positions, milestone_cutoffs, positions_and_total, third_cutoffs
 from shopseg.schema import ENVELOPE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from shopseg.session import written
 from shopseg.sources.log import claim_numbers, claimed
+from shopseg.sources.log import export_fingerprint as fingerprint
 from shopseg.sources.tables import read_written
 
 
@@ -150,26 +153,61 @@ def read_log(spark: SparkSession, paths: IngestPaths, limit: int | None = None)
     return log if limit is None else log.where(F.col("seq") <= limit)
 
 
-def load_export(spark: SparkSession, records: DataFrame, paths: IngestPaths, load_id: str, after: int = 0) -> DataFrame:
-    """Append an export's ``records`` to the log in the order of ``row_no``, once for each ``load_id``; returns them as logged.
-
-    They are numbered after all that the log holds, and at least after ``after``. The stream numbers on from them.
-    """
-    claim = f"export {load_id}"
+def _append_claimed(records: DataFrame, paths: IngestPaths, claim: str, order_cols: list[str], after: int = 0) -> DataFrame:
+    """Append ``records`` to the log in the order of ``order_cols``, once for each ``claim``; returns them as logged."""
+    spark = records.sparkSession
     before = claimed(spark, paths.claims, claim)
     log = read_written(spark, paths.log, LOG_SCHEMA)
     if before is None or log.where(F.col("batch_id") == -1 - before).isEmpty():
         if not (n := records.count()):
             return log.where("false")
         before = claim_numbers(spark, paths.claims, claim, n, after)
-        rows = assign_positions(records.select("row_no", *RECORD_FIELDS), ["row_no"], "seq")
+        rows = assign_positions(records, order_cols, "seq")
         rows = rows.withColumn("seq", F.col("seq") + before).withColumns(
             {x.name: F.lit(None).cast(x.dataType) for x in LOG_SCHEMA if x.name not in (*rows.columns, "batch_id")})
+        rows = rows.select(*[c for c in LOG_SCHEMA.names if c != "batch_id"])
         _write_batch(rows, paths.log, -1 - before)  # batches of the stream have numbers from 0 on
         log = read_written(spark, paths.log, LOG_SCHEMA)
     return log.where(F.col("batch_id") == -1 - before)
 
 
+def load_export(spark: SparkSession, records: DataFrame, paths: IngestPaths, load_id: str, after: int = 0) -> DataFrame:
+    """Append an export's ``records`` to the log in the order of ``row_no``, once for each ``load_id``; returns them as logged.
+
+    They are numbered after all that the log holds, and at least after ``after``. The stream numbers on from them.
+    """
+    return _append_claimed(records.select("row_no", *RECORD_FIELDS), paths, f"export {load_id}", ["row_no"], after)
+
+
+def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Rejected messages that no replay has repaired.
+
+    The stored table keeps the repaired ones too, since it tells the stream which messages it has read.
+    """
+    rejected = read_written(spark, paths.quarantine, QUARANTINE_SCHEMA)
+    return rejected.join(read_replayed(spark, paths), MESSAGE_ID, "left_anti")
+
+
+def read_replayed(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The log's records that were repaired from quarantined messages."""
+    return read_written(spark, paths.log, LOG_SCHEMA).where("batch_id < 0 AND offset IS NOT NULL")
+
+
+def replay_quarantine(messages: DataFrame, paths: IngestPaths) -> DataFrame:
+    """Repair quarantined messages whose only fault is numbers sent as text, and append them to the log.
+
+    ``messages`` is the topic, which holds the values. Returns the records added, in the order of
+    arrival; a second replay finds none left. Run it while the stream is stopped, or between its batches.
+    """
+    spark = messages.sparkSession
+    arrivals = with_arrival(distinct_messages(messages.select(*MESSAGE_ID, F.col("timestamp").alias("broker_ts"))))
+    faulty = read_quarantine(spark, paths).where(F.col("reason") == WRONG_TYPE).select(*MESSAGE_ID)
+    repaired = decode_messages(messages.join(faulty, MESSAGE_ID, "left_semi"), numbers_as_text=True).where("accepted")
+    repaired = distinct_messages(repaired.select(*MESSAGE_ID, *RECORD_FIELDS)).join(arrivals, MESSAGE_ID)
+    repaired = written(repaired, "repaired")
+    return _append_claimed(repaired, paths, f"replay {fingerprint(repaired.select(*MESSAGE_ID))}", ARRIVAL_ORDER)
+
+
 def finalize_snapshots(spark: SparkSession, paths: IngestPaths, limit: int | None = None,
                        on_snapshot: Callable[[str, str], None] | None = None) -> dict[str, int]:
     """Rewrite the snapshots whose size the records actually received change; nothing when the log is empty."""

@@ -14,6 +14,7 @@ versions can be removed by a retention job.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,10 @@ PRODUCT_SCHEMA = T.StructType([RECORD_SCHEMA["product_id"], T.StructField("seq",
                                T.StructField("part", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
-def read_products(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+def read_products(spark: SparkSession, table: str, before: int | None = None,
+                  schema: T.StructType = PRODUCT_SCHEMA) -> DataFrame:
     """Each part's newest version (older than ``before`` when given), with its ``part``."""
-    versions = read_written(spark, table, PRODUCT_SCHEMA)
+    versions = read_written(spark, table, schema)
     if before is not None:
         versions = versions.where(F.col("version") < before)
     newest = versions.groupBy("part").agg(F.max("version")).collect()  # a row for each part, from folder names
@@ -41,17 +43,21 @@ def read_products(spark: SparkSession, table: str, before: int | None = None) ->
                           if newest else F.lit(False)).drop("version")
 
 
-def merge_products(spark: SparkSession, table: str, records: DataFrame, version: int) -> None:
-    """Update-or-insert ``records`` (with ``seq``), rewriting as ``version`` only the parts they touch."""
-    incoming = latest_per_product(records.select("seq", *RECORD_FIELDS))
+def merge_parts(spark: SparkSession, table: str, incoming: DataFrame, version: int, merge: Callable[[DataFrame], DataFrame],
+                schema: T.StructType = PRODUCT_SCHEMA) -> None:
+    """Write as ``version`` what ``merge`` makes of the old and ``incoming`` rows of the parts that these touch."""
     part = F.pmod(F.hash("product_id"), F.lit(PARTS))
     touched = [row[0] for row in incoming.select(part).distinct().collect()]
-    old = read_products(spark, table, before=version).where(F.col("part").isin(touched)).drop("part")
-    merged = latest_per_product(old.unionByName(incoming))
-    (merged.withColumn("part", part).withColumn("version", F.lit(version)).write.mode("overwrite")
+    old = read_products(spark, table, version, schema).where(F.col("part").isin(touched)).drop("part")
+    (merge(old.unionByName(incoming)).withColumn("part", part).withColumn("version", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("part", "version").parquet(table))
 
 
+def merge_products(spark: SparkSession, table: str, records: DataFrame, version: int) -> None:
+    """Update-or-insert ``records`` (with ``seq``), rewriting as ``version`` only the parts they touch."""
+    merge_parts(spark, table, latest_per_product(records.select("seq", *RECORD_FIELDS)), version, latest_per_product)
+
+
 class ProductUpsert:
     """``foreachBatch`` handler: ingest the batch, then merge its accepted records into the product table."""
 

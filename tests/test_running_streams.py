@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from shopseg.functions.times import utc_hour
 from shopseg.plans import topic_jobs
 from shopseg.schema import ENVELOPE_SCHEMA
+from shopseg.sources.models import SavedModel
 from shopseg.sources.topic import envelope_file_stream
 from shopseg.streaming.counts import LiveProgress, RunningCounts, distinct_stream
+from shopseg.streaming.ingest import IngestPaths, read_log, read_quarantine
+from shopseg.streaming.segments import SEGMENT_SCHEMA, SegmentUpkeep, run_segment_upkeep
+from shopseg.streaming.upsert import read_products
 
 START = dt.datetime(2026, 3, 1, 10)
 
@@ -94,3 +98,40 @@ def test_old_ids_are_forgotten_when_asked(spark, tmp_path):
     counts = RunningCounts(stream, {"product_id": F.col("product_id")}, {"n": F.count("*")}, str(tmp_path / "out"))
     counts.start().awaitTermination()
     assert [tuple(r) for r in counts.read().collect()] == [("a", 1)]
+
+
+def test_segments_remember_where_a_product_came_from(spark, tmp_path):
+    model = SavedModel("m", ["discounted_price"], [0.0], [1.0], [(0, [100.0]), (1, [500.0]), (2, [900.0])])
+    batches = [[(0, 0, listing("a", 100)), (1, 1, listing("b", 500)), (2, 2, listing("a", 100))],
+               [(3, 3, listing("a", 900)), (4, 4, listing("b", 500)), (2, 2, listing("a", 100)), (5, 5, b'{"product_id": "c"}')],
+               [(6, 6, listing("a", 900)), (7, 7, listing("b", 100)), (8, 8, listing("b", 500)), (9, 9, listing("a", 900))]]
+    want = [("a", 10, 2, 4, 0, 1), ("b", 9, 1, 9, 0, 2)]
+    for name, parts in (("split", batches), ("whole", [sum(batches, [])])):
+        source, out = str(tmp_path / name), str(tmp_path / f"{name}-out")
+        for part in [*parts, []]:
+            if part:
+                add(spark, source, *part)
+            stream = envelope_file_stream(spark, os.path.join(source, "topic_messages.parquet"))
+            table = run_segment_upkeep(stream, out, model)
+        assert [tuple(r) for r in table.orderBy("product_id").collect()] == want
+    upkeep = SegmentUpkeep(str(tmp_path / "split-out"), model)
+    last = spark.createDataFrame([(b"k", v, "t", 0, o, START + dt.timedelta(minutes=m)) for o, m, v in batches[2]], ENVELOPE_SCHEMA)
+    upkeep(last, 2)  # the last batch once more, as after a failure
+    assert [tuple(r)[:6] for r in read_products(spark, upkeep.table, schema=SEGMENT_SCHEMA).orderBy("product_id").collect()] == want
+
+
+def test_numbers_sent_as_text_are_repaired_once(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    add(spark, source, (0, 0, listing("a")), (1, 1, '{"product_id": "b", "discounted_price": "₹1,099", "rating": 4}'.encode()),
+        (2, 2, b'{"product_id": "c", "rating_count": "24,269", "rating": true}'), (3, 3, b"{bad"),
+        (4, 4, b'{"product_id": "d", "rating_count": "24,269", "discount_percentage": "64%", "actual_price": ""}'))
+    first = topic_jobs.replay_quarantined_messages(spark, source, folder=out).orderBy("offset").collect()
+    assert [(r.offset, r.repaired, r.seq, r.product_id) for r in first] == [
+        (1, True, 2, "b"), (2, False, None, None), (3, False, None, None), (4, True, 3, "d")]
+    assert (first[0].discounted_price, first[0].rating, first[0].actual_price) == (1099.0, 4.0, None)
+    assert (first[3].rating_count, first[3].discount_percentage, first[3].actual_price) == (24269, 64.0, 0.0)
+    add(spark, source, (5, 5, listing("e")), (1, 1, listing("b")))
+    assert topic_jobs.replay_quarantined_messages(spark, source, folder=out).orderBy("offset").collect() == first
+    paths = IngestPaths.under(out)
+    assert [(r.seq, r.offset) for r in read_log(spark, paths).orderBy("seq").collect()] == [(1, 0), (2, 1), (3, 4), (4, 5)]
+    assert {r.offset for r in read_quarantine(spark, paths).collect()} == {2, 3}
