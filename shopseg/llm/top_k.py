@@ -1,13 +1,14 @@
-"""Exact search for the rows with the highest inner products, by bounds from sorted lists.
-
-A block of candidates is seen as one sorted list for each dimension, read from the
-end that adds most to a query's score: the largest values first if the query's
-component is positive, else the smallest. At a given depth a candidate's known
-components count fully. Each unknown one is at most the value the list has reached,
-and at least its last value. These bounds are computed for many queries at once:
-reading to a depth replaces what is not yet read by its bound, and the sums are
-matrix products. The lists are read deeper until few candidates can still be among
-the best ``k``; only the scores of those are resolved.
+"""Exact search for the rows with the highest inner products, by reading sorted lists from their best ends.
+
+A block of candidates is kept as one sorted list for each dimension. A query reads its
+lists entry by entry, each from the end that adds most to the score: the largest values first
+if the query's component is positive, else the smallest. For a row that was met, the known
+components count fully; each unknown one adds at least the list's last value and at most the
+value that the list has reached. A row that no list has shown yet is an outsider, whose score is at
+most the sum of the values reached. Reading stops once ``k`` rows are sure to beat every outsider.
+Then the scores of those rows are resolved that may still be among the best. Few entries are read
+if some components matter much more than others; if all matter alike, every row is soon met
+in some list, and most scores are resolved.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 from shopseg.llm.common import table
 
 CANDIDATES, QUERIES = 8192, 1024
-#: Shares of the lists to read before looking at the bounds, and of pairs that may be left to resolve.
-DEPTHS = (1 / 8, 1 / 4, 1 / 2)
-LEFT = 1 / 8
+#: Entries of each list that are read before the first look at the bounds; the depth doubles from there.
+FIRST_READ = 16
 
 
 def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -34,23 +34,38 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def may_qualify(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """Pairs (query, row) that sorted access cannot rule out of the query's ``k`` best. ``own`` pairs are out."""
-    n = len(rows)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    lists = np.sort(rows, axis=0)
-    open_pairs = ~own
-    for depth in DEPTHS if n > 4 * k else ():
-        read = int(n * depth)
-        high, low = lists[n - read], lists[read - 1]  # where the lists have got to, from either end
-        upper = up @ np.maximum(rows, high).T + down @ np.minimum(rows, low).T
-        lower = up @ np.where(rows >= high, rows, lists[0]).T + down @ np.where(rows <= low, rows, lists[-1]).T
-        lower[own] = -np.inf
-        enough = np.partition(lower, n - k, axis=1)[:, n - k]
-        open_pairs = ~own & (upper >= enough[:, None])
-        if open_pairs.mean() <= LEFT:
-            break
-    return open_pairs
+class SortedLists:
+    """The components of a block of rows, one sorted list for each dimension."""
+
+    def __init__(self, rows: np.ndarray):
+        values = np.ascontiguousarray(rows.T)
+        self.order = np.argsort(values, axis=1).astype(np.int32)
+        self.values = np.take_along_axis(values, self.order, axis=1)
+        self.entries_read = 0
+
+    def may_qualify(self, query: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """Rows that may be among the ``k`` best; ``own`` rows are none. Ties count as qualified."""
+        n = self.order.shape[1]
+        lists = np.flatnonzero(query)[:, None]  # the others add nothing to any score
+        weights, from_top = query[lists], query[lists] > 0
+        least = weights * self.values[lists, np.where(from_top, 0, n - 1)]
+        lower, known = np.full(n, least.sum()), np.zeros((len(lists), n), bool)
+        met = np.full(n, not len(lists))
+        read, outsiders, sure = 0, np.inf, -np.inf
+        reach = np.zeros(len(lists))
+        while not met.all() and sure <= outsiders:
+            deeper = min(n, max(FIRST_READ, 2 * read))
+            depth = np.arange(read, deeper)
+            at = np.where(from_top, n - 1 - depth, depth)
+            rows, gains = self.order[lists, at], weights * self.values[lists, at] - least
+            lower += np.bincount(rows.ravel(), gains.ravel(), n)
+            known[np.arange(len(lists))[:, None], rows] = met[rows] = True
+            self.entries_read += rows.size
+            # The next entry of a list adds at most as much as its last one read.
+            read, reach = deeper, gains[:, -1]
+            outsiders = least.sum() + reach.sum()
+            sure = np.partition(np.where(met & ~own, lower, -np.inf), n - k)[n - k] if n >= k else -np.inf
+        return np.flatnonzero(met & ~own & (lower + reach.sum() - reach @ known >= sure))
 
 
 def best_of_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -61,10 +76,10 @@ def best_of_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         width = max(len(x) for t in (queries, rows) for x in t.column("vector"))
         query_ids, ids = (t.column("id").to_numpy() for t in (queries, rows))
         q, r = matrix(queries.column("vector"), width), matrix(rows.column("vector"), width)
-        pairs = may_qualify(q, r, query_ids[:, None] == ids, k)
-        for i, query_id in enumerate(query_ids):
-            at = np.flatnonzero(pairs[i])
-            scores = (r[at] @ q[i]).astype(np.int64)
+        lists = SortedLists(r)
+        for query_id, query in zip(query_ids, q, strict=True):
+            at = lists.may_qualify(query, ids == query_id, k)
+            scores = (r[at] @ query).astype(np.int64)
             if len(at) > k:
                 good = scores >= np.partition(scores, len(at) - k)[len(at) - k]
                 at, scores = at[good], scores[good]
@@ -80,7 +95,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, id_col: str, vector_col:
     Vectors are arrays of integers, whose scores must stay under 2**53; a shorter one
     counts as if it ended in zeros. Ties go to the smaller id. A row is no result of a
     query with its own id. Rows without an id or a vector, or with a missing
-    component, take no part. Every block of queries meets every block of rows once.
+    component, take no part; of repeated rows each is a result. Every block of queries meets every block of rows once.
     """
     vector = F.col(vector_col)
 
