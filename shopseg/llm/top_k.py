@@ -8,7 +8,8 @@ value that the list has reached. A row that no list has shown yet is an outsider
 most the sum of the values reached. Reading stops once ``k`` rows are sure to beat every outsider.
 Then the scores of those rows are resolved that may still be among the best. Few entries are read
 if some components matter much more than others; if all matter alike, every row is soon met
-in some list, and most scores are resolved.
+in some list and nothing is ruled out. So reading also ends where going on would cost more than
+resolving every score that is still open, those of outsiders included.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 from shopseg.llm.common import table
 
 CANDIDATES, QUERIES = 8192, 1024
-#: Entries of each list that are read before the first look at the bounds; the depth doubles from there.
+#: Entries of each list that are read before the first look at the bounds; each next look is at four times the depth.
 FIRST_READ = 16
+#: An entry read in the order of its list costs about as much as this many in the order of the rows.
+READ_COST = 32
+#: Queries whose scores are resolved together.
+TOGETHER = 64
 
 
 def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -49,23 +54,25 @@ class SortedLists:
         lists = np.flatnonzero(query)[:, None]  # the others add nothing to any score
         weights, from_top = query[lists], query[lists] > 0
         least = weights * self.values[lists, np.where(from_top, 0, n - 1)]
-        lower, known = np.full(n, least.sum()), np.zeros((len(lists), n), bool)
-        met = np.full(n, not len(lists))
-        read, outsiders, sure = 0, np.inf, -np.inf
-        reach = np.zeros(len(lists))
-        while not met.all() and sure <= outsiders:
-            deeper = min(n, max(FIRST_READ, 2 * read))
-            depth = np.arange(read, deeper)
+        lower, met = np.full(n, least.sum()), np.zeros(n, bool)
+        seen: list[np.ndarray] = []
+        read, reach, outsiders, sure = 0, np.zeros(len(lists)), np.inf, -np.inf
+        while len(lists) and sure <= outsiders and read < min(n, max(n / READ_COST, FIRST_READ)):
+            depth = np.arange(read, min(n, max(FIRST_READ, 4 * read)))
             at = np.where(from_top, n - 1 - depth, depth)
             rows, gains = self.order[lists, at], weights * self.values[lists, at] - least
             lower += np.bincount(rows.ravel(), gains.ravel(), n)
-            known[np.arange(len(lists))[:, None], rows] = met[rows] = True
+            met[rows] = True
+            seen.append(rows)
             self.entries_read += rows.size
             # The next entry of a list adds at most as much as its last one read.
-            read, reach = deeper, gains[:, -1]
-            outsiders = least.sum() + reach.sum()
-            sure = np.partition(np.where(met & ~own, lower, -np.inf), n - k)[n - k] if n >= k else -np.inf
-        return np.flatnonzero(met & ~own & (lower + reach.sum() - reach @ known >= sure))
+            read, reach = read + len(depth), gains[:, -1]
+            outsiders = least.sum() + reach.sum() if not met.all() else -np.inf
+            sure = np.partition(np.where(own, -np.inf, lower), n - k)[n - k] if n >= k else -np.inf
+        upper = lower + reach.sum()
+        for rows in seen:
+            upper -= np.bincount(rows.ravel(), np.repeat(reach, rows.shape[1]), n)
+        return np.flatnonzero(~own & (upper >= sure))
 
 
 def best_of_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -77,9 +84,15 @@ def best_of_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         query_ids, ids = (t.column("id").to_numpy() for t in (queries, rows))
         q, r = matrix(queries.column("vector"), width), matrix(rows.column("vector"), width)
         lists = SortedLists(r)
-        for query_id, query in zip(query_ids, q, strict=True):
-            at = lists.may_qualify(query, ids == query_id, k)
-            scores = (r[at] @ query).astype(np.int64)
+        for i, query_id in enumerate(query_ids):
+            if i % TOGETHER == 0:
+                found = [lists.may_qualify(x, ids == own, k) for x, own in zip(q[i:i + TOGETHER], query_ids[i:], strict=False)]
+                # Where little is ruled out, the scores of several queries are resolved by one product.
+                wide = [j for j, at in enumerate(found) if 8 * len(at) > len(r)]
+                resolved = dict(zip(wide, q[i:i + TOGETHER][wide] @ r.T, strict=True))
+            j = i % TOGETHER
+            at = found[j]
+            scores = (resolved[j][at] if j in resolved else r[at] @ q[i]).astype(np.int64)
             if len(at) > k:
                 good = scores >= np.partition(scores, len(at) - k)[len(at) - k]
                 at, scores = at[good], scores[good]
