@@ -123,26 +123,29 @@ def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
 
 
 def write_archives(pages: DataFrame, id_col: str, url_col: str, payload_col: str, date: str,
-                   least_bytes: int = 0) -> DataFrame:
+                   least_bytes: int = 0, date_col: str | None = None) -> DataFrame:
     """Writes a record for each page and returns the merged index of all captures.
 
     Of pages with equal payloads of at least ``least_bytes``, that with the largest id
     is a response and the others revisit it; smaller payloads are all responses, and so
     are repeated rows of the largest id. A missing payload is empty. Pages without
     an id revisit one with an id, and without a URL come first in the index.
-    ``date`` is the time of the capture, as in ``2026-01-01T00:00:00Z``. The index has
+    ``date_col`` has the time of each capture as text, as in ``2026-01-01T00:00:00Z``, so that the index gives
+    each URL's history; ``date`` is that of captures without one. The index has
     ``url_key``, ``date``, ``id``, ``archive``, ``start``, ``length`` and ``place``, whose order
     is that of key, date and id.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
+    when = F.coalesce(F.col(date_col), F.lit(date)) if date_col else F.lit(date)
+    pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
+                         when.alias("date"))
     pages = pages.withColumn("digest", F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload")))
     copies = stored(pages.where("digest is not null").groupBy("digest")
                     .agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1 and original is not null").select("digest", "original"), "equal-payloads")
     revisit = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
     decided = pages.join(copies, "digest", "left").select(
-        "id", "url", "payload", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        "id", "url", "payload", "date", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("original")).alias("refers_to"))
     folder = new_folder(pages.sparkSession, "archives")
 
@@ -151,10 +154,10 @@ def write_archives(pages: DataFrame, id_col: str, url_col: str, payload_col: str
         with new_file(folder, ".warc.gz") as (file, archive):
             for batch in batches:
                 for i in range(len(batch)):
-                    page = {name: batch.column(name)[i].as_py() for name in batch.schema.names} | {"date": date}
+                    page = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                     member = record(page)
                     file.write(member)
-                    run.append((url_key(page["url"]), date, page["id"], archive, start, len(member)))
+                    run.append((url_key(page["url"]), page["date"], page["id"], archive, start, len(member)))
                     start += len(member)
         run.sort(key=order_of)
         yield index_rows(run)
