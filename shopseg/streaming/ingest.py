@@ -197,7 +197,8 @@ def replay_quarantine(messages: DataFrame, paths: IngestPaths) -> DataFrame:
     """Repair quarantined messages whose only fault is numbers sent as text, and append them to the log.
 
     ``messages`` is the topic, which holds the values. Returns the records added, in the order of
-    arrival; a second replay finds none left. Run it while the stream is stopped, or between its batches.
+    arrival; a second replay finds none left. If one fails halfway and more messages are rejected before the next,
+    the numbers that it claimed stay unused. Run it while the stream is stopped, or between its batches.
     """
     spark = messages.sparkSession
     arrivals = with_arrival(distinct_messages(messages.select(*MESSAGE_ID, F.col("timestamp").alias("broker_ts"))))
