@@ -90,7 +90,10 @@ class Block:
 
 
 def sample(block: Block, cover: Cover) -> tuple[np.ndarray, ...]:
-    """Hash, position, first and last window start of each sampled string of a block."""
+    """Hash, position, first and last window start of each sampled string of a block.
+
+    Strings are chosen for small hashes, so the hashes are mixed once more: ranges of them then hold equally many.
+    """
     valid = np.zeros(block.size, bool)
     for start, end, copy in block.documents():
         valid[start:max(start, end - cover.length + 1)] = not copy
@@ -117,7 +120,7 @@ def sample(block: Block, cover: Cover) -> tuple[np.ndarray, ...]:
         at = (least[windows] & low).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
         last = np.concatenate((first[1:], [len(at)])) - 1
-        found.append((hashes[at[first]], at[first] + begin, windows[first] + begin, windows[last] + begin))
+        found.append((hashes[at[first]] * MIX[1], at[first] + begin, windows[first] + begin, windows[last] + begin))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -291,3 +292,12 @@ def test_digest_of_what_is_left(spark, tmp_path):
     spark.createDataFrame([(1, "short")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     row = suffix_dedup.remove_repeated_passages(spark, str(tmp_path)).first()
     assert tuple(row) == (1, 5, 0, 0, hashlib.sha256(b"short").hexdigest())
+
+
+def test_buckets_of_sampled_strings_are_alike_in_size():
+    text = np.random.default_rng(1).integers(97, 123, 1 << 20, np.uint8).tobytes()
+    rows = pa.table({"doc_id": [1], "text": pa.array([text], pa.binary())})
+    none = pa.table({x: [] for x in ("block", "bucket", "kind", "payload")})
+    hashes = np.unique(suffix_dedup.sample(suffix_dedup.Block(rows, "doc_id", "text", none), suffix_dedup.Cover(50))[0])
+    sizes = np.diff(suffix_dedup.slices(hashes, 50))
+    assert sizes.max() < 1.2 * sizes.mean() and sizes.min() > 0.8 * sizes.mean()
