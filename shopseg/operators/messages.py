@@ -34,17 +34,20 @@ def quarantine(decoded: DataFrame) -> DataFrame:
         "partition", "offset", utf8_text("key").alias("key"), F.col("broker_ts").alias("timestamp"), "reason")
 
 
-def with_arrival(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_arrival(messages: DataFrame, earlier: DataFrame | None = None, times: DataFrame | None = None) -> DataFrame:
     """Add ``arrival``: the latest broker time in the message's partition up to its offset.
 
     The running maximum is taken within stretches of ``STRETCH`` offsets and carried
     on from the stretches before, so no task holds a whole partition. ``earlier`` has the
-    latest time so far (``peak``) of each topic and partition, if a stream goes on.
+    latest time so far (``peak``) of each topic and partition, if a stream goes on. ``times`` are the
+    same messages where their broker times cost less to read, such as before decoding.
     """
     parts = ["topic", "partition"]
-    messages = messages.withColumn("_stretch", F.floor(F.col("offset") / STRETCH))
+    stretch = F.floor(F.col("offset") / STRETCH)
+    times = (messages if times is None else times).withColumn("_stretch", stretch)
+    messages = messages.withColumn("_stretch", stretch)
     before = Window.partitionBy(*parts).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    peaks = messages.groupBy(*parts, "_stretch").agg(F.max("broker_ts").alias("_peak"))
+    peaks = times.groupBy(*parts, "_stretch").agg(F.max("broker_ts").alias("_peak"))
     peaks = peaks.withColumn("_peak", F.max("_peak").over(before))
     if earlier is not None:
         peaks = (peaks.join(earlier.groupBy(*parts).agg(F.max("peak").alias("_so_far")), parts, "left")

@@ -99,8 +99,11 @@ class ListingIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = read_written(spark, self.paths.ledger, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
-        decoded = distinct_messages(self._unseen(decode_messages(batch).drop("value"), ledger))
-        decoded = with_arrival(decoded, ledger).persist(StorageLevel.MEMORY_AND_DISK)
+        unseen = self._unseen(batch, ledger)
+        decoded = distinct_messages(decode_messages(unseen).drop("value"))
+        # Times are taken from the messages as they came, so that values are decoded only once.
+        times = unseen.withColumnRenamed("timestamp", "broker_ts")
+        decoded = with_arrival(decoded, ledger, times).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = decoded.where("accepted").select(*MESSAGE_ID, "broker_ts", "arrival", *RECORD_FIELDS)
             numbered, n = positions_and_total(accepted, ARRIVAL_ORDER, "_pos")

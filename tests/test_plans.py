@@ -2,6 +2,7 @@
 
 import pytest
 
+from shopseg.operators.messages import decode_messages, distinct_messages, with_arrival
 from shopseg.plans import log_jobs as L
 from shopseg.plans import model_jobs as MJ
 from shopseg.plans import topic_jobs as T
@@ -24,3 +25,10 @@ def test_scan_is_pruned(spark):
     text = plan_text(L.label_listings(spark, tables("sf0.001")))
     assert "about_product" not in text and "review_content" not in text
     assert "discounted_price" in text
+
+
+def test_arrival_decodes_each_value_once(spark):
+    messages = T.read_table(spark, tables("sf0.001"), T.TOPIC_MESSAGES)
+    times = messages.withColumnRenamed("timestamp", "broker_ts")
+    arrived = with_arrival(distinct_messages(decode_messages(messages).drop("value")), times=times)
+    assert arrived._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
