@@ -57,6 +57,8 @@ LEDGER_SCHEMA = T.StructType([*(ENVELOPE_SCHEMA[c] for c in ("topic", "partition
                               T.StructField("high", T.LongType()), T.StructField("accepted", T.LongType()), T.StructField("peak", T.TimestampType()),
                               T.StructField("batch_id", T.LongType())])
 SNAPSHOT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), *RECORD_SCHEMA.fields])
+#: Records in a file of the log, about, so that small batches do not leave many small files.
+FILE_ROWS = 20_000
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -100,16 +102,20 @@ class ListingIngest:
         spark = batch.sparkSession
         ledger = read_written(spark, self.paths.ledger, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
         unseen = self._unseen(batch, ledger)
-        decoded = distinct_messages(decode_messages(unseen).drop("value"))
+        # Whole records are moved only here: by id, so that copies meet, and later each record and its number.
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = decode_messages(unseen).drop("value").repartition(n_tasks, *MESSAGE_ID)
+        decoded = distinct_messages(dealt).persist(StorageLevel.MEMORY_AND_DISK)
         # Times are taken from the messages as they came, so that values are decoded only once.
         times = unseen.withColumnRenamed("timestamp", "broker_ts")
-        decoded = with_arrival(decoded, ledger, times).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            accepted = decoded.where("accepted").select(*MESSAGE_ID, "broker_ts", "arrival", *RECORD_FIELDS)
-            numbered, n = positions_and_total(accepted, ARRIVAL_ORDER, "_pos")
+            places = with_arrival(decoded.select(*MESSAGE_ID, "broker_ts", "accepted"), ledger, times)
+            places, n = positions_and_total(places.where("accepted").select(*MESSAGE_ID, "arrival"), ARRIVAL_ORDER, "_pos")
             before = claim_numbers(spark, self.paths.claims, f"batch {batch_id}", n)
+            accepted = decoded.where("accepted").select(*MESSAGE_ID, "broker_ts", *RECORD_FIELDS)
+            numbered = accepted.join(places.drop("arrival"), MESSAGE_ID)
             numbered = numbered.withColumn("row_no", F.lit(None).cast("long")).withColumn("seq", F.col("_pos") + before)
-            _write_batch(numbered.drop("_pos", "arrival"), self.paths.log, batch_id)
+            _write_batch(numbered.drop("_pos").coalesce(min(n_tasks, n // FILE_ROWS + 1)), self.paths.log, batch_id)
             _write_batch(decoded.where("NOT accepted").select(*MESSAGE_ID, "broker_ts", "key", "reason"),
                          self.paths.quarantine, batch_id)
             _write_batch(decoded.groupBy("topic", "partition").agg(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shopseg.functions.times import utc_day, utc_hour
 from shopseg.operators.cleaning import to_listing_records
 from shopseg.plans import clustering_jobs, export_jobs, topic_jobs
 from shopseg.schema import ENVELOPE_SCHEMA, EXPORT_COLUMNS
+from shopseg.session import checkpoint_root
 from shopseg.sources.models import load_models
 from shopseg.sources.snapshots import read_snapshot_csv, write_snapshot_csv
 from shopseg.sources.topic import envelope_file_stream
@@ -56,6 +58,19 @@ def test_a_limit_loses_nothing(spark, tmp_path):
     assert finalize_snapshots(spark, paths) == {"small": 2, "medium": 4, "full": 6}
 
 
+def test_ingest_writes_whole_records_only_to_the_log(spark, tmp_path):
+    source, paths = str(tmp_path / "topic_messages.parquet"), IngestPaths.under(str(tmp_path / "out"))
+    write_topic(spark, str(tmp_path), [GOOD, BAD, GOOD, GOOD])
+    write_topic(spark, str(tmp_path), [GOOD, BAD])  # read twice
+    ordered = Path(checkpoint_root(spark))
+    before = set(ordered.glob("ordered-rows-*"))
+    run_ingest(envelope_file_stream(spark, source), paths)
+    for folder in set(ordered.glob("ordered-rows-*")) - before:
+        assert "product_id" not in spark.read.parquet(str(folder)).columns
+    assert [(r.seq, r.offset) for r in read_log(spark, paths).orderBy("seq").collect()] == [(1, 0), (2, 2), (3, 3)]
+    assert len(list(Path(paths.log).glob("batch_id=0/*.parquet"))) == 1
+
+
 def test_late_messages_keep_their_place_in_the_partition(spark, tmp_path):
     folder = write_topic(spark, str(tmp_path), [GOOD] * 4, minutes=[5, 1, 9, 2])
     log = topic_jobs.ingest_listing_topic(spark, folder).orderBy("seq")
